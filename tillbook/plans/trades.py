@@ -256,3 +256,103 @@ SELECT easy_agent_id, nick, CAST(NULL AS VARCHAR) AS phone, CAST(0 AS BIGINT) AS
        CAST(1 AS BIGINT) AS tmall_shop_id, guide_no, vip_status, created
 FROM easy_agent
 """
+
+
+def _feed(df: DataFrame, fee, reason, trade_no, order_type, pay_time, guide_id, guide_no,
+          store_no, trade_id, trade_type, shop, post_fee) -> DataFrame:
+    return df.select(F.col(fee).alias("tradeFee") if isinstance(fee, str) else fee.alias("tradeFee"),
+                     F.lit(reason).alias("reason"), F.col(trade_no).alias("tradeNo"),
+                     F.lit(order_type).alias("orderType"), format_ts(pay_time).alias("payTime"),
+                     F.col(guide_id).alias("guide_id"), F.col(guide_no).alias("guide_no"),
+                     F.col(store_no).alias("store_no"), F.col(trade_id).alias("trade_id"),
+                     F.lit(trade_type).alias("tradeType"), F.col(shop).alias("tmall_shop_id"),
+                     (F.col(post_fee) if isinstance(post_fee, str) else post_fee).alias("post_fee"))
+
+
+def cash_flow_ledger(local_trades: DataFrame, self_trades: DataFrame | None = None,
+                     self_refunds: DataFrame | None = None,
+                     local_orders: DataFrame | None = None) -> DataFrame:
+    """Sales and refunds of the own-store and marketplace channels in one
+    feed, tagged ``(orderType, tradeType)``: (1,1) own-store trades with
+    status 2-9 and a pay time; (1,2) their approved refunds (status 1);
+    (2,1) paid or closed marketplace trades; (2,2) marketplace lines
+    refunded with ``SUCCESS``, whose postage is 0 once the line was
+    confirmed or finished and the trade's postage otherwise.  Refunds
+    stay positive and keep their row even without a matching trade.
+    Branches whose input is not given are left out."""
+    parts = []
+    if self_trades is not None:
+        sold = self_trades.filter(F.col("status").between(2, 9) & F.col("pay_time").isNotNull())
+        parts.append(_feed(sold, "trade_fee", REASON_SALE, "trade_no", "1", "pay_time",
+                           "guide_id", "guide_no", "store_no", "trade_id", "1",
+                           "tmall_shop_id", "post_fee"))
+        if self_refunds is not None:
+            t = self_trades.select(*[F.col(c).alias("t_" + c) for c in (
+                "trade_id", "guide_id", "guide_no", "store_no", "tmall_shop_id")])
+            refunds = (self_refunds.filter(F.col("status") == 1)
+                       .join(t, F.col("trade_id") == F.col("t_trade_id"), "left"))
+            parts.append(_feed(refunds, "back_money", REASON_REFUND, "trade_no", "1",
+                               "confirm_time", "t_guide_id", "t_guide_no", "t_store_no",
+                               "t_trade_id", "2", "t_tmall_shop_id", "back_logistics_money"))
+    parts.append(marketplace_sales_feed(local_trades))
+    if local_orders is not None:
+        t = local_trades.select(*[F.col(c).alias("t_" + c) for c in (
+            "store_trade_id", "taobao_trade_id", "guide_id", "guide_no", "store_no",
+            "tmall_shop_id", "transport_amount")])
+        refunded = (local_orders.filter(F.col("refund_status") == "SUCCESS")
+                    .join(t, F.col("store_trade_id") == F.col("t_store_trade_id"), "left"))
+        confirmed = F.col("status").isin("WAIT_BUYER_CONFIRM_GOODS", "TRADE_FINISHED")
+        post = F.when(confirmed, F.lit(0).cast("decimal(18,2)")).otherwise(F.col("t_transport_amount"))
+        parts.append(_feed(refunded, "order_fee", REASON_REFUND, "t_taobao_trade_id", "2",
+                           "refund_date", "t_guide_id", "t_guide_no", "t_store_no",
+                           "t_store_trade_id", "2", "t_tmall_shop_id", post))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def commission_ledger(trades: DataFrame, orders: DataFrame, details: DataFrame,
+                      income: DataFrame) -> DataFrame:
+    """Guide commission ledger in three branches: (a) per paid or closed
+    marketplace trade, the rounded commission over its details of a type
+    other than 3, ``commission_status`` 1 when finished; (b) per order
+    line refunded with ``SUCCESS``, the same sum negated and dated at the
+    refund; (c) posted income rows as they are, ``order_type = '2'``.
+    Trades or lines without a qualifying detail give no row."""
+    counted = details.filter(F.col("type") != 3)
+    per_trade = counted.groupBy("store_trade_id").agg(
+        F.round(F.coalesce(F.sum("commission"), F.lit(0)), 2).alias("amount"))
+    paid = (trades.filter(F.col("status").isin(list(PAID_OR_CLOSED)))
+            .join(per_trade, "store_trade_id", "inner")
+            .select(F.col("store_trade_id").alias("trade_id"), "guide_id", "guide_no",
+                    F.lit("1").alias("order_type"), F.lit("0").alias("type"),
+                    F.lit("").alias("order_id"), F.col("taobao_trade_payed_time").alias("created"),
+                    F.lit(0).cast("bigint").alias("back_money_id"),
+                    F.when(F.col("status") == "TRADE_FINISHED", 1).otherwise(0)
+                    .alias("commission_status"), "amount"))
+    per_line = counted.groupBy("store_order_id").agg(
+        F.round(F.coalesce(F.sum("commission"), F.lit(0)), 2).alias("amount"))
+    t = trades.select("store_trade_id", "guide_id", "guide_no")
+    reversed_ = (orders.filter(F.col("refund_status") == "SUCCESS")
+                 .join(t, "store_trade_id", "left").join(per_line, "store_order_id", "inner")
+                 .select(F.col("store_trade_id").alias("trade_id"), "guide_id", "guide_no",
+                         F.lit("1").alias("order_type"), F.lit("1").alias("type"),
+                         F.col("store_order_id").cast("string").alias("order_id"),
+                         F.col("refund_date").alias("created"),
+                         F.lit(0).cast("bigint").alias("back_money_id"),
+                         F.lit(0).alias("commission_status"), (-F.col("amount")).alias("amount")))
+    posted = income.select("trade_id", "guide_id", "guide_no", F.lit("2").alias("order_type"),
+                           F.col("type").cast("string").alias("type"),
+                           F.col("order_id").cast("string").alias("order_id"), "created",
+                           F.col("back_money_id").cast("bigint").alias("back_money_id"),
+                           F.col("status").alias("commission_status"), "amount")
+    money = "decimal(28,2)"
+    return (paid.withColumn("amount", F.col("amount").cast(money))
+            .unionByName(reversed_.withColumn("amount", F.col("amount").cast(money)))
+            .unionByName(posted.withColumn("amount", F.col("amount").cast(money))))
+
+
+def cash_flow_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cash-flow feed over the channels whose tables the folder holds."""
+    return cash_flow_ledger(read_table(spark, folder, "store_local_trade"))
