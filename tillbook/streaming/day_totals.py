@@ -3,7 +3,7 @@
 A later version of an order may change its status, payment day or
 delete flag, which moves it between groups or removes it; a plain
 streaming aggregation cannot retract.  So the stream is keyed by order
-(``applyInPandasWithState``): the state holds each order's current
+(``transformWithState``): the state holds each order's current
 version, and a newer version emits a retraction of the old contribution
 and the new one, while an older or repeated row emits nothing.  The
 deltas of each micro-batch are summed per ``(merchant, day)`` and merged
@@ -15,16 +15,21 @@ Amounts travel as integer cents, so sums of retractions cancel exactly.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from tillbook.streaming.common import committed_versions, run_available, table_stream
 
 VALID_ORDER_STATUSES = (1, 3, 4)
 
-_STATE = "ut long, q boolean, assoc long, pday int, valid boolean, amount_c long, pay_c long"
+_STATE = StructType([
+    StructField("ut", LongType()), StructField("q", BooleanType()),
+    StructField("assoc", LongType()), StructField("pday", IntegerType()),
+    StructField("valid", BooleanType()), StructField("amount_c", LongType()),
+    StructField("pay_c", LongType())])
+_DELTA_COLUMNS = ("associator_id", "pay_day", "d_count", "d_paid", "d_amount", "d_pay")
 DELTAS = ("associator_id long, pay_day int, d_count long, d_paid long, d_amount long, "
           "d_pay long")
 
@@ -55,31 +60,47 @@ def _contribution(sign, q, assoc, pday, valid, amount_c, pay_c):
     return (assoc, pday, sign, sign * int(valid), sign * amount_c, sign * pay_c)
 
 
-def track_order(key, batches, state):
-    """State function: one order's newest version in, its deltas out."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["ut"].idxmax()]
-    out = []
-    if state.exists:
-        old = state.get
-        if int(newest["ut"]) <= old[0]:
-            return
-        out.append(_contribution(-1, old[1], old[2], old[3], old[4], old[5], old[6]))
-    new = (int(newest["ut"]), bool(newest["q"]), int(newest["assoc"]), int(newest["pday"]),
-           bool(newest["valid"]), int(newest["amount_c"]), int(newest["pay_c"]))
-    out.append(_contribution(1, *new[1:]))
-    state.update(new)
-    out = [o for o in out if o is not None]
-    if out:
-        yield pd.DataFrame(out, columns=["associator_id", "pay_day", "d_count", "d_paid",
-                                         "d_amount", "d_pay"])
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class OrderVersionTracker(StatefulProcessor):
+    """Keeps one order's current version; a newer version emits the
+    retraction of the old contribution and the new contribution, an older
+    or repeated one emits nothing."""
+
+    def init(self, handle) -> None:
+        self.current = handle.getValueState("current", _STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        best = None
+        for row in rows:
+            if best is None or row.ut > best.ut:
+                best = row
+        new = (best.ut, best.q, best.assoc, best.pday, best.valid, best.amount_c, best.pay_c)
+        out = []
+        if self.current.exists():
+            old = tuple(self.current.get())
+            if new[0] <= old[0]:
+                return iter(())
+            out.append(_contribution(-1, *old[1:]))
+        out.append(_contribution(1, *new[1:]))
+        self.current.update(new)
+        return iter([Row(**dict(zip(_DELTA_COLUMNS, o))) for o in out if o is not None])
+
+    def close(self) -> None:
+        pass
 
 
 def order_deltas(stream: DataFrame) -> DataFrame:
     """Streaming deltas per order version change."""
+    spark = stream.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return (order_facts(stream).groupBy("line_order_id")
-            .applyInPandasWithState(track_order, DELTAS, _STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+            .transformWithState(OrderVersionTracker(), outputStructType=DELTAS,
+                                outputMode="Append", timeMode="None"))
 
 
 def _empty_results(spark: SparkSession) -> DataFrame:
