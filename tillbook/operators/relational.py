@@ -121,3 +121,44 @@ def half_open(column: str, low=None, high=None) -> Column:
     if high is not None:
         cond = cond & (F.col(column) < F.lit(high))
     return cond
+
+
+class AmbiguousLookup(ValueError):
+    """A scalar lookup key matched more than one row."""
+
+
+def scalar_lookup(df: DataFrame, dim: DataFrame, keys: dict[str, str],
+                  value: Column | str, alias: str, check_unique: bool = True) -> DataFrame:
+    """Add ``alias``: the dimension value whose key columns equal the row's
+    (``{row_col: dim_col}``), NULL when absent.  Like a scalar subquery, a
+    key with several dimension rows is an error (checked with one
+    aggregate over the dimension, before the join)."""
+    value = F.col(value) if isinstance(value, str) else value
+    dim_keys = list(keys.values())
+    if check_unique:
+        clash = (dim.groupBy(*dim_keys).agg(F.count(F.lit(1)).alias("_n"))
+                 .filter(F.col("_n") > 1).limit(1).collect())
+        if clash:
+            raise AmbiguousLookup(f"several rows for key {clash[0].asDict()}")
+    renamed = dim.select(*[F.col(d).alias(f"_k_{r}") for r, d in keys.items()],
+                         value.alias(alias))
+    cond = None
+    for r in keys:
+        term = df[r] == renamed[f"_k_{r}"]
+        cond = term if cond is None else cond & term
+    joined = df.join(renamed, cond, "left")
+    return joined.drop(*[f"_k_{r}" for r in keys])
+
+
+def pair_label(df: DataFrame, dim: DataFrame, first: str, second: str, dim_key: str,
+               dim_name: str, alias: str, sep: str = "--") -> DataFrame:
+    """``name(first) || sep || name(second)`` from one dimension used in two
+    roles (a province and a city from one area table): two left joins on
+    the dimension key instead of a product of the dimension with itself.
+    NULL when either part is unknown."""
+    a = dim.select(F.col(dim_key).alias("_a_key"), F.col(dim_name).alias("_a_name"))
+    b = dim.select(F.col(dim_key).alias("_b_key"), F.col(dim_name).alias("_b_name"))
+    out = (df.join(a, df[first] == a["_a_key"], "left")
+           .join(b, df[second] == b["_b_key"], "left"))
+    return (out.withColumn(alias, F.concat("_a_name", F.lit(sep), "_b_name"))
+            .drop("_a_key", "_a_name", "_b_key", "_b_name"))
