@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.scalar import date_lit
-from tillbook.operators.relational import latest_per_key
+from tillbook.operators.relational import fill_nulls, fold_joins, latest_per_key, status_sum
 from tillbook.session import run_folder
 from tillbook.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def merchant_snapshot(merchants: DataFrame, orders: DataFrame, sheets: DataFrame
             .agg(F.count(F.lit(1)).alias("order_num"),
                  F.count_if(valid).alias("valid_order_num"),
                  F.sum("order_amount").alias("order_total_amount"),
-                 *[F.sum(F.when(valid, F.col(c))).alias(c)
+                 *[status_sum("order_status", VALID_ORDER_STATUSES, c).alias(c)
                    for c in ("order_amount", "pay_money", "silver_cattle",
                              "red_cattle", "discount")]))
 
@@ -127,23 +127,26 @@ def merchant_snapshot(merchants: DataFrame, orders: DataFrame, sheets: DataFrame
                      F.count_if(F.col("bind_type") == "member").alias("member_num")))
 
     keys = ["associator_id", "date_date"]
-    joined = (spine.join(paid, keys, "left").join(history, keys, "left")
-              .join(settled, keys, "left").join(referred, keys, "left"))
+    joined = fold_joins(spine, [(paid, keys, "left"), (history, keys, "left"),
+                                (settled, keys, "left"), (referred, keys, "left")])
     running = Window.partitionBy("associator_id").orderBy("date_date") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_paid = F.max("last_paid").over(running)
 
-    def zero(name, dtype):
-        return F.coalesce(F.col(name), F.lit(0)).cast(dtype).alias(name)
+    def typed(name, dtype):
+        return F.col(name).cast(dtype).alias(name)
 
-    return joined.select(
+    rows = joined.select(
         "associator_id", "delete_flag", "subsidy_rate",
-        zero("order_num", "bigint"), zero("valid_order_num", "bigint"),
-        *[zero(c, MONEY) for c in ORDER_MEASURES],
+        typed("order_num", "bigint"), typed("valid_order_num", "bigint"),
+        *[typed(c, MONEY) for c in ORDER_MEASURES],
         F.datediff("date_date", F.to_date(last_paid)).cast("int").alias("no_transaction_day"),
-        *[zero(c, MONEY) for c in SHEET_MEASURES],
-        zero("associator_num", "bigint"), zero("member_num", "bigint"),
+        *[typed(c, MONEY) for c in SHEET_MEASURES],
+        typed("associator_num", "bigint"), typed("member_num", "bigint"),
         "date_date")
+    # every NULL measure or attribute becomes 0; NULL inactivity means
+    # "never traded" and stays
+    return fill_nulls(rows, 0, keep=["no_transaction_day"])
 
 
 def _snapshot_inputs(spark: SparkSession, folder: str):
@@ -298,7 +301,8 @@ mem AS (
          COUNT(*) FILTER (WHERE bind_type = 'associator') AS associator_num,
          COUNT(*) FILTER (WHERE bind_type = 'member') AS member_num
   FROM opt_my_member WHERE delete_flag = 0 AND bind_ass_id IS NOT NULL GROUP BY 1, 2)
-SELECT s.associator_id, s.delete_flag, s.subsidy_rate,
+SELECT s.associator_id, s.delete_flag,
+  CAST(COALESCE(s.subsidy_rate, 0) AS DECIMAL(6,4)) AS subsidy_rate,
   CAST(COALESCE(p.order_num, 0) AS BIGINT) AS order_num,
   CAST(COALESCE(p.valid_order_num, 0) AS BIGINT) AS valid_order_num,
   {m('p.order_total_amount', 'order_total_amount')}, {m('p.order_amount', 'order_amount')},
