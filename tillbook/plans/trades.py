@@ -78,24 +78,35 @@ def shopper_rfm(agents: DataFrame, trades: DataFrame, as_of) -> DataFrame:
 
 
 def shop_scorecard(trades: DataFrame, agents: DataFrame) -> DataFrame:
-    """Per shop: paid-trade count and rounded fee, shopper counts."""
-    shops = (trades.select("tmall_shop_id")
-             .unionByName(agents.select("tmall_shop_id")).distinct()
-             .filter(F.col("tmall_shop_id").isNotNull()))
-    out = child_counts(shops, paid_trades(trades), "tmall_shop_id", "tmall_shop_id", {
-        "local_order_num": F.count(F.lit(1)),
-        "local_order_fee": F.round(F.sum("taobao_trade_total_fee"), 2)},
-        zero_fill=["local_order_num", "local_order_fee"])
-    out = child_counts(out, agents, "tmall_shop_id", "tmall_shop_id",
-                       {"agent_count": F.count(F.lit(1))}, zero_fill=["agent_count"])
-    out = child_counts(out, agents.filter(F.col("app_tmall_shop_id").isNotNull()),
-                       "tmall_shop_id", "app_tmall_shop_id",
-                       {"app_agent_count": F.count(F.lit(1))}, zero_fill=["app_agent_count"])
-    return out.select("tmall_shop_id",
-                      F.col("local_order_num").cast("bigint").alias("local_order_num"),
-                      F.col("local_order_fee").cast("decimal(28,2)").alias("local_order_fee"),
-                      F.col("agent_count").cast("bigint").alias("agent_count"),
-                      F.col("app_agent_count").cast("bigint").alias("app_agent_count"))
+    """Per shop: paid-trade count and rounded fee, shopper counts.
+
+    One scan per table: trades are aggregated per shop in one pass, and
+    each shopper row is exploded into its two roles (member of a shop,
+    bound to a shop app) and aggregated once; the two aggregates are then
+    joined.  Shops appear if they have trades or shoppers."""
+    paid = F.col("status").isin(list(PAID))
+    per_trade_shop = (trades.groupBy("tmall_shop_id")
+                      .agg(F.count_if(paid).alias("local_order_num"),
+                           F.round(F.sum(F.when(paid, F.col("taobao_trade_total_fee"))), 2)
+                           .alias("local_order_fee")))
+    roles = agents.select(F.explode(F.array(
+        F.struct(F.col("tmall_shop_id").alias("shop"), F.lit(1).alias("member"),
+                 F.lit(0).alias("app")),
+        F.struct(F.col("app_tmall_shop_id").alias("shop"), F.lit(0).alias("member"),
+                 F.lit(1).alias("app")))).alias("r")).select("r.*")
+    per_agent_shop = (roles.filter(F.col("shop").isNotNull()).groupBy("shop")
+                      .agg(F.sum("member").alias("agent_count"),
+                           F.sum("app").alias("app_agent_count"))
+                      .withColumnRenamed("shop", "tmall_shop_id"))
+    joined = per_trade_shop.join(per_agent_shop, "tmall_shop_id", "full_outer")
+    present = F.col("local_order_num").isNotNull() | (F.col("agent_count") > 0)
+    return (joined.filter(F.col("tmall_shop_id").isNotNull() & present)
+            .select("tmall_shop_id",
+                    F.coalesce("local_order_num", F.lit(0)).cast("bigint").alias("local_order_num"),
+                    F.coalesce("local_order_fee", F.lit(0)).cast("decimal(28,2)")
+                    .alias("local_order_fee"),
+                    F.coalesce("agent_count", F.lit(0)).cast("bigint").alias("agent_count"),
+                    F.coalesce("app_agent_count", F.lit(0)).cast("bigint").alias("app_agent_count")))
 
 
 def preferred_accounts(agents: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def build_session(master: str | None = None, app_name: str = "tillbook",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs assume: AQE with skew-join
-    handling, UTC session time zone, Arrow transfer and no web UI."""
+    handling, UTC session time zone, Arrow transfer, dynamic partition
+    overwrite, RocksDB streaming state and no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -32,6 +33,9 @@ def build_session(master: str | None = None, app_name: str = "tillbook",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # large keyed streaming state (one entry per order) belongs in RocksDB
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
