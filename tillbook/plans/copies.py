@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillbook.functions.scalar import ts_ntz
 from tillbook.operators.mutations import by_position, check_no_duplicates
@@ -64,10 +65,7 @@ def table_copy_by_position_job(spark: SparkSession, folder: str) -> DataFrame:
     whose columns carry other names; return the copy under the source
     names."""
     skus = read_table(spark, folder, "pro_goods_sku")
-    backup_schema = "bak_sku_id bigint, bak_goods_id bigint, bak_sku_code string, " \
-                    "bak_retail_price decimal(18,2), bak_stock_num int, bak_delete_flag int"
-    from pyspark.sql.types import _parse_datatype_string
-    target = _parse_datatype_string(backup_schema)
+    target = StructType([StructField("bak_" + f.name, f.dataType) for f in skus.schema.fields])
     copied = copy_by_position(skus, target, run_folder(spark, "pro_goods_sku_backup"))
     return copied.toDF(*skus.columns)
 
