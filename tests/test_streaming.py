@@ -39,11 +39,12 @@ def test_order_state_survives_restart(spark, tables, scratch_dir):
         _copy(spark, p, arriving + "/" + p.rsplit("/", 1)[1])
     work = scratch_dir + "/state"
     order_state.run_order_state(spark, _stream_of(spark, schema, arriving),
-                                work + "/log", work + "/ck")
+                                work + "/table", work + "/ck")
+    order_state.compact_state(spark, work + "/table", schema)
     for p in paths[2:]:
         _copy(spark, p, arriving + "/" + p.rsplit("/", 1)[1])
     out = order_state.run_order_state(spark, _stream_of(spark, schema, arriving),
-                                      work + "/log", work + "/ck")
+                                      work + "/table", work + "/ck")
     assert_same(out, folder, day_totals.ORDER_CURRENT_STATE_SQL)
 
 
@@ -57,6 +58,7 @@ def test_day_totals_follow_updates(spark, tables, scratch_dir):
     work = scratch_dir + "/totals"
     day_totals.run_day_totals(spark, _stream_of(spark, schema, arriving),
                               work + "/results", work + "/ck")
+    day_totals.compact_day_totals(spark, work + "/results")
     for p in paths[3:]:
         _copy(spark, p, arriving + "/" + p.rsplit("/", 1)[1])
     out = day_totals.run_day_totals(spark, _stream_of(spark, schema, arriving),

@@ -6,9 +6,11 @@ streaming aggregation cannot retract.  So the stream is keyed by order
 (``transformWithState``): the state holds each order's current
 version, and a newer version emits a retraction of the old contribution
 and the new one, while an older or repeated row emits nothing.  The
-deltas of each micro-batch are summed per ``(merchant, day)`` and merged
-into a versioned results table; a replayed batch rebuilds its own
-version from the previous one.
+deltas of each micro-batch are summed per ``(merchant, day)`` and
+appended to the results log under the batch id (a replayed batch
+replaces its own part); the current totals are the latest compacted
+snapshot plus the newer batches, so a batch costs what it changed, not
+the size of the results.
 
 Amounts travel as integer cents, so sums of retractions cancel exactly.
 """
@@ -21,7 +23,8 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from tillbook.session import run_folder
-from tillbook.streaming.common import committed_versions, run_available, table_stream
+from tillbook.streaming.common import (compact, read_merged, run_available, table_stream,
+                                       write_batch)
 
 VALID_ORDER_STATUSES = (1, 3, 4)
 
@@ -104,57 +107,55 @@ def order_deltas(stream: DataFrame) -> DataFrame:
                                 outputMode="Append", timeMode="None"))
 
 
-def _empty_results(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "associator_id long, pay_day int, order_count long, "
-                                     "paid_count long, amount_c long, pay_c long")
+DELTA_SCHEMA = StructType([
+    StructField("associator_id", LongType()), StructField("pay_day", IntegerType()),
+    StructField("d_count", LongType()), StructField("d_paid", LongType()),
+    StructField("d_amount", LongType()), StructField("d_pay", LongType())])
 
 
-def merge_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
-    """New results: previous totals plus this batch's deltas; groups left
-    without orders are dropped."""
+def sum_deltas(deltas: DataFrame, drop_empty: bool = True) -> DataFrame:
+    """Totals per (merchant, day) from delta rows.  Sums of sums, so it
+    also folds a snapshot with newer deltas.  With ``drop_empty``, groups
+    left without orders are dropped (all their amounts have cancelled);
+    a single batch's net change keeps them, since an order may move
+    within a group and change only its amounts."""
     keys = ["associator_id", "pay_day"]
-    batch = deltas.groupBy(*keys).agg(F.sum("d_count").alias("dc"), F.sum("d_paid").alias("dp"),
-                                      F.sum("d_amount").alias("da"), F.sum("d_pay").alias("dy"))
-    joined = previous.join(batch, keys, "full_outer")
+    out = (deltas.groupBy(*keys)
+           .agg(*[F.sum(c).cast("bigint").alias(c)
+                  for c in ("d_count", "d_paid", "d_amount", "d_pay")]))
+    return out.filter(F.col("d_count") != 0) if drop_empty else out
 
-    def add(a, b):
-        return (F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))).alias(a)
 
-    return (joined.select(*keys, add("order_count", "dc"), add("paid_count", "dp"),
-                          add("amount_c", "da"), add("pay_c", "dy"))
-            .filter(F.col("order_count") != 0))
+def as_report(totals: DataFrame) -> DataFrame:
+    def money(c):
+        return (F.col(c).cast("decimal(28,0)") / 100).cast("decimal(28,2)")
 
+    return totals.select(
+        "associator_id", F.date_from_unix_date("pay_day").alias("pay_date"),
+        F.col("d_count").alias("order_count"), F.col("d_paid").alias("paid_count"),
+        money("d_amount").alias("order_amount"), money("d_pay").alias("pay_money"))
 
-def read_results(spark: SparkSession, results: str, version: int | None = None) -> DataFrame:
-    versions = committed_versions(spark, results)
-    if version is not None:
-        versions = [v for v in versions if v <= version]
-    if not versions:
-        return _empty_results(spark)
-    return spark.read.parquet(f"{results}/version={versions[-1]}")
 
+def read_day_totals(spark: SparkSession, results: str) -> DataFrame:
+    """Current totals: latest snapshot plus newer delta batches."""
+    return as_report(read_merged(spark, results, DELTA_SCHEMA, sum_deltas))
 
-def as_report(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "associator_id", F.date_from_unix_date("pay_day").alias("pay_date"),
-        F.col("order_count").cast("bigint").alias("order_count"),
-        F.col("paid_count").cast("bigint").alias("paid_count"),
-        (F.col("amount_c").cast("decimal(28,0)") / 100).cast("decimal(28,2)").alias("order_amount"),
-        (F.col("pay_c").cast("decimal(28,0)") / 100).cast("decimal(28,2)").alias("pay_money"))
+
+def compact_day_totals(spark: SparkSession, results: str) -> int | None:
+    return compact(spark, results, DELTA_SCHEMA, sum_deltas)
 
 
 def run_day_totals(spark: SparkSession, stream: DataFrame, results: str,
                    checkpoint: str) -> DataFrame:
-    """Process what the stream holds now; return the current totals."""
+    """Process what the stream holds now; each batch appends its summed
+    deltas to the results log.  Returns the current totals."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = read_results(spark, results, batch_id - 1)
-        merged = merge_deltas(previous, batch)
-        merged.write.mode("overwrite").parquet(f"{results}/version={batch_id}")
+        write_batch(sum_deltas(batch, drop_empty=False), results + "/log", batch_id)
 
     run_available(order_deltas(stream).writeStream.outputMode("append").foreachBatch(merge),
                   checkpoint)
-    return as_report(read_results(spark, results))
+    return read_day_totals(spark, results)
 
 
 def streaming_merchant_day_totals_job(spark: SparkSession, folder: str,

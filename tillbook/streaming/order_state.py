@@ -5,8 +5,9 @@ The stream of extract rows is aggregated per ``line_order_id`` with
 arrives after a later version of its order never overrides it.  Each
 micro-batch's changed orders are appended to a change log under their
 batch id (replays replace their own batch); the current-state table is
-the latest version per order over the log, and :func:`compact` folds the
-log into one snapshot.  Nothing but the changed keys moves per batch.
+the latest compacted snapshot plus the newer batches, latest version per
+order, and :func:`compact_state` folds the log into a new snapshot.
+Nothing but the changed keys is written per batch.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.relational import latest_per_key
 from tillbook.session import run_folder
-from tillbook.streaming.common import run_available, table_stream, write_batch
+from tillbook.streaming.common import (compact, read_merged, run_available, table_stream,
+                                       write_batch)
 
 KEY, VERSION = "line_order_id", "update_time"
 
@@ -31,31 +33,34 @@ def current_state_updates(stream: DataFrame, key: str = KEY,
             .select(key, *[F.col(f"_r.{c}").alias(c) for c in carried]))
 
 
-def read_current_state(spark: SparkSession, log: str, columns: list[str],
-                       key: str = KEY, version: str = VERSION) -> DataFrame:
-    """The current-state table: latest version per key over the log."""
-    return latest_per_key(spark.read.parquet(log).select(*columns), key, version)
+def _latest(df: DataFrame) -> DataFrame:
+    return latest_per_key(df, KEY, VERSION)
 
 
-def compact(spark: SparkSession, log: str, target: str, columns: list[str]) -> DataFrame:
-    """Write the current state as one snapshot at ``target``."""
-    read_current_state(spark, log, columns).write.parquet(target)
-    return spark.read.parquet(target)
+def read_current_state(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The current-state table: latest snapshot plus newer change batches,
+    latest version per order."""
+    return read_merged(spark, table, schema, _latest)
 
 
-def run_order_state(spark: SparkSession, stream: DataFrame, log: str,
+def compact_state(spark: SparkSession, table: str, schema) -> int | None:
+    """Fold the change batches into a new current-state snapshot."""
+    return compact(spark, table, schema, _latest)
+
+
+def run_order_state(spark: SparkSession, stream: DataFrame, table: str,
                     checkpoint: str) -> DataFrame:
-    """Process what the stream holds now into ``log``; return the current
-    state.  Restarting with the same checkpoint continues where the last
-    run stopped."""
-    columns = stream.columns
+    """Process what the stream holds now into the current-state table at
+    ``table`` (its change log); return the current state.  Restarting with
+    the same checkpoint continues where the last run stopped."""
+    schema = stream.schema
     updates = current_state_updates(stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id)
+        write_batch(batch, table + "/log", batch_id)
 
     run_available(updates.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return read_current_state(spark, log, columns)
+    return read_current_state(spark, table, schema)
 
 
 def streaming_order_current_state_job(spark: SparkSession, folder: str,
@@ -63,4 +68,4 @@ def streaming_order_current_state_job(spark: SparkSession, folder: str,
     """Stream ``shop_line_order`` of ``folder`` into a current-state table."""
     work = work or run_folder(spark, "order_current_state")
     stream = table_stream(spark, folder, "shop_line_order", max_files_per_trigger=1)
-    return run_order_state(spark, stream, work + "/log", work + "/checkpoint")
+    return run_order_state(spark, stream, work + "/table", work + "/checkpoint")
