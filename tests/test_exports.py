@@ -66,3 +66,15 @@ def test_workbook_folder_round_trip(spark, scratch_dir):
     got = {r.id: tuple(r) for r in back.collect()}
     want = {r[0]: r for r in ROWS}
     assert got == want
+
+
+def test_workbook_date_serials(spark):
+    from tillbook.sinks.workbook import typed_columns
+    cells = spark.createDataFrame(
+        [("p", 1, {"at": "45292.5", "day": "45292"}), ("p", 2, {"at": "2024-01-01 03:00:00",
+                                                                "day": "2024-01-02"})],
+        "path string, record_no long, cells map<string,string>")
+    schema = spark.createDataFrame([], "at timestamp_ntz, day date").schema
+    rows = {r.record_no: r for r in typed_columns(cells, schema).collect()}
+    assert rows[1].at == dt.datetime(2024, 1, 1, 12, 0) and rows[1].day == dt.date(2024, 1, 1)
+    assert rows[2].at == dt.datetime(2024, 1, 1, 3, 0) and rows[2].day == dt.date(2024, 1, 2)

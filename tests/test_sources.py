@@ -72,3 +72,13 @@ def test_lookups(spark):
     assert {r.id: r.label for r in out.collect()} == {1: "a--b", 2: None}
     with pytest.raises(AmbiguousLookup):
         scalar_lookup(shops, types.unionByName(types), {"t1": "x", "t2": "y"}, "n1", "label")
+
+
+def test_row_counts_over_a_catalog(spark):
+    from tillbook.plans.audits import table_row_counts
+    from tillbook.sources.tables import catalog_tables
+    spark.range(3).createOrReplaceTempView("rc_a")
+    spark.range(5).createOrReplaceTempView("rc_b")
+    tables = {k: v for k, v in catalog_tables(spark, exclude=["rc_b"]).items()
+              if k.startswith("rc_")}
+    assert [tuple(r) for r in table_row_counts(tables).collect()] == [("rc_a", 3)]

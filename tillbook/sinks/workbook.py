@@ -29,7 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_SHEET_ROWS = 1_048_576
-_EPOCH = _dt.datetime(1899, 12, 30)
+# Day 0 of spreadsheet date serials (dates are days since then, times the
+# fraction of a day).
+SERIAL_EPOCH = "1899-12-30 00:00:00"
+_SERIAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
 
 _CONTENT_TYPES = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -261,13 +264,32 @@ def _text(value) -> str:
     return str(value)
 
 
+def serial_to_timestamp(text):
+    """A spreadsheet date serial (days since 1899-12-30, fraction = time
+    of day) as ``timestamp_ntz``, to the microsecond."""
+    value = text.cast("decimal(20,10)")
+    days = F.floor(value).cast("int")
+    seconds = F.round((value - F.floor(value)) * 86400, 6).cast("decimal(18,6)")
+    return (F.lit(SERIAL_EPOCH).cast("timestamp_ntz")
+            + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds))
+
+
+def _typed_cell(text, dtype):
+    kind = dtype.typeName()
+    if kind == "string":
+        return text
+    if kind in ("timestamp_ntz", "timestamp", "date"):
+        serial = serial_to_timestamp(text).cast(dtype)
+        return F.when(text.rlike(_SERIAL_TEXT), serial).otherwise(text.try_cast(dtype))
+    return text.try_cast(dtype)
+
+
 def typed_columns(cells: DataFrame, schema) -> DataFrame:
     """Cast the header-named cells of :func:`read_workbooks` into
-    ``schema`` by column name (case ignored); absent columns are NULL."""
+    ``schema`` by column name (case ignored); absent columns are NULL.
+    Date and time columns accept text or spreadsheet date serials."""
     lowered = cells.select("path", "record_no",
                            F.transform_keys("cells", lambda k, v: F.lower(k)).alias("cells"))
     return lowered.select(*[
-        F.col("cells")[f.name.lower()].try_cast(f.dataType).alias(f.name)
-        if f.dataType.typeName() != "string"
-        else F.col("cells")[f.name.lower()].alias(f.name)
+        _typed_cell(F.col("cells")[f.name.lower()], f.dataType).alias(f.name)
         for f in schema.fields], "path", "record_no")
