@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference query, on sf0.01 and on the
+"""Each job against a DuckDB statement of its result, on sf0.01 and on the
 table set with nulls, repeated rows and repeated keys."""
 
 import pytest

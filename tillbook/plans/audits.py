@@ -130,7 +130,7 @@ def column_width_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, as DuckDB SQL
 
 def _count_union(names) -> str:
     return "\nUNION ALL ".join(

@@ -70,7 +70,7 @@ def table_copy_by_position_job(spark: SparkSession, folder: str) -> DataFrame:
     return copied.toDF(*skus.columns)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, as DuckDB SQL
 
 TRADE_MONTH_COPY_SQL = """
 SELECT * FROM store_local_trade

@@ -119,7 +119,7 @@ def remark_pattern_search_job(spark: SparkSession, folder: str,
     return spark.read.option("header", True).schema("line_order_id bigint").csv(path)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, as DuckDB SQL
 
 MERCHANT_ID_BOUNDS_SQL = """
 SELECT MIN(associator_id) AS min_id, MAX(associator_id) AS max_id,

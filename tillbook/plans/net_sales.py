@@ -154,7 +154,7 @@ def net_sales_upsert_sql_per_shard_job(spark: SparkSession, folder: str) -> Data
     return written.select("sharding_key", "goods_count", "statement")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, as DuckDB SQL
 
 NET_SALES_PER_GOODS_SQL = """
 WITH lines AS (

@@ -74,7 +74,7 @@ def price_update_statement_page_job(spark: SparkSession, folder: str,
     return statement_page(stmts, offset, limit)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, as DuckDB SQL
 
 GOODS_PRICE_FROM_SKU_SQL = """
 WITH low AS (SELECT goods_id, MIN(retail_price) AS p FROM pro_goods_sku

@@ -242,7 +242,7 @@ def daily_snapshot_backfill_job(spark: SparkSession, folder: str,
     return read_snapshot(spark, target)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, as DuckDB SQL
 
 def snapshot_sql(start: str, end: str) -> str:
     """DuckDB statement of the snapshot for every day in ``[start, end)``."""

@@ -194,7 +194,7 @@ def reset_test_env_job(spark: SparkSession, folder: str) -> DataFrame:
                          "easy_agent_test_env")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, as DuckDB SQL
 
 LATEST_PAID_TRADE_PER_SHOPPER_SQL = """
 SELECT * EXCLUDE (rn) FROM (

@@ -165,7 +165,7 @@ def streaming_merchant_day_totals_job(spark: SparkSession, folder: str,
     return run_day_totals(spark, stream, work + "/results", work + "/checkpoint")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results, as DuckDB SQL
 
 MERCHANT_DAY_TOTALS_SQL = """
 WITH cur AS (
