@@ -78,3 +78,20 @@ def test_workbook_date_serials(spark):
     rows = {r.record_no: r for r in typed_columns(cells, schema).collect()}
     assert rows[1].at == dt.datetime(2024, 1, 1, 12, 0) and rows[1].day == dt.date(2024, 1, 1)
     assert rows[2].at == dt.datetime(2024, 1, 1, 3, 0) and rows[2].day == dt.date(2024, 1, 2)
+
+
+def test_hot_group_is_split(spark, scratch_dir):
+    rows = spark.range(0, 50).selectExpr("id", "id % 2 AS half")
+    groups = spark.createDataFrame([("big", i) for i in range(50)] + [("small", 3)],
+                                   "group_name string, id long")
+    # tiny data would be merged back into one partition by AQE
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export_by_group(rows, groups, "id", scratch_dir + "/g", rows_per_file=20)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(glob.glob(scratch_dir + "/g/group_name=small/*.csv")) == 1
+    big = glob.glob(scratch_dir + "/g/group_name=big/*.csv")
+    assert 1 < len(big) <= 3
+    back = read_csv_typed(spark, scratch_dir + "/g", rows.schema)
+    assert back.filter("group_name = 'big'").count() == 50

@@ -76,5 +76,5 @@ def merchant_overview_job(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "merchant_overview")
     overview.write.parquet(path + "/table")
     written = spark.read.parquet(path + "/table")
-    write_workbooks(written.coalesce(1), path + "/workbook", "merchant_overview").collect()
+    write_workbooks(written, path + "/workbook", "merchant_overview").collect()
     return written

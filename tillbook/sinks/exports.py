@@ -63,21 +63,32 @@ def read_csv_typed(spark: SparkSession, path: str, schema) -> DataFrame:
     return _read(spark, path, schema)
 
 
+DEFAULT_ROWS_PER_FILE = 1_000_000
+
+
 def export_by_group(rows: DataFrame, groups: DataFrame, key: str, folder: str,
                     group_col: str = "group_name", id_col: str = "id",
-                    files_per_group: int = 1) -> str:
+                    rows_per_file: int | None = DEFAULT_ROWS_PER_FILE) -> str:
     """Write the rows of each named id list to its own folder
     ``<folder>/<group_col>=<name>``.
 
     ``groups`` holds ``(group_col, id_col)`` and may list an id in several
-    groups or twice in one; each group gets the id's rows once.  With
-    ``files_per_group > 1`` a large group is spread over that many files.
+    groups or twice in one; each group gets the id's rows once.  A group
+    of up to ``rows_per_file`` rows is written as one file by one task; a
+    larger group is spread over ``ceil(rows / rows_per_file)`` files and
+    tasks, so a hot group does not serialize the export.  Group sizes come
+    from a per-key count of ``rows`` (one small aggregate), not from the
+    rows themselves.
     """
     pairs = groups.select(group_col, F.col(id_col).alias(key)).distinct()
     joined = pairs.join(rows, key, "inner").select(group_col, *rows.columns)
-    if files_per_group > 1:
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_group))
-        joined = joined.repartition(group_col, salt)
+    if rows_per_file:
+        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        files = (pairs.join(per_key, key, "inner").groupBy(group_col)
+                 .agg(F.ceil(F.sum("_n") / F.lit(rows_per_file)).cast("int").alias("_files")))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_files"))
+        joined = (joined.join(files, group_col, "inner")
+                  .repartition(group_col, salt).drop("_files"))
     else:
         joined = joined.repartition(group_col)
     joined.write.options(**CSV_OPTIONS).partitionBy(group_col).csv(folder)
