@@ -212,3 +212,33 @@ def test_statements_commit_every_and_stop_on_error(spark, scratch_dir):
     assert (out.executed, out.committed) == (3, 2) and "missing" in out.error
     with sqlite3.connect(db) as conn:
         assert [r[0] for r in conn.execute("SELECT id FROM t WHERE v = 1 ORDER BY id")] == [0, 1]
+
+
+def test_shop_list_report(spark):
+    shops = spark.createDataFrame(
+        [(1, 10, 11, 1, 2, dt.datetime(2024, 5, 1, 8, 0, 0, 5)), (2, 10, 99, 1, 9, None)],
+        "tmall_shop_id long, province long, city long, tmall_shop_item_type int, "
+        "referrer_item_type int, session_key_expired_time timestamp_ntz")
+    info = spark.createDataFrame([(1, "店一")], "tmall_shop_id long, name string")
+    types = spark.createDataFrame([(1, 2, "服装", "推荐")],
+                                  "tmall_shop_item_type int, referrer_item_type int, "
+                                  "tmall_shop_item_name string, referrer_item_name string")
+    area = spark.createDataFrame([(10, "浙江"), (11, "杭州")], "area_id long, name string")
+    t = spark.createDataFrame(
+        [(1, "TRADE_FINISHED", decimal.Decimal("1.005")), (1, "TRADE_CLOSED", decimal.Decimal("9")),
+         (1, "WAIT_SELLER_SEND_GOODS", None)],
+        "tmall_shop_id long, status string, taobao_trade_total_fee decimal(18,3)")
+    agents = spark.createDataFrame([(1, 5), (1, 0), (2, 3)], "tmall_shop_id long, group_code_id long")
+    bee = spark.createDataFrame([(2,)], "tmall_shop_id long")
+    items = spark.createDataFrame([(1, 0, 1), (1, 1, 1)], "tmall_shop_id long, deleted int, enabled int")
+    wiki = spark.createDataFrame([(1, 0)], "tmall_shop_id long, is_delete int")
+    out = {r.tmall_shop_id: r for r in trades.shop_list_report(
+        shops, info, types, area, {"local": t, "bee": t.limit(0), "store": t},
+        agents, bee, items, wiki).collect()}
+    one, two = out[1], out[2]
+    assert (one.name, one.tmallShopItemType, one.location) == ("店一", "服装--推荐", "浙江--杭州")
+    assert (two.name, two.tmallShopItemType, two.location) == (None, None, None)
+    assert (one.localOrderNum, one.localOrderFee, one.beeOrderNum) == (2, decimal.Decimal("1.01"), 0)
+    assert (one.agentCount, two.agentCount, two.beeAgentNum) == (1, 1, 1)
+    assert (one.itemLicenseCount, one.wikiCount, two.wikiCount) == (1, 1, 0)
+    assert one.sessionKeyExpiredTime == "2024-05-01 08:00:00"

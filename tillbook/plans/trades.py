@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.scalar import date_lit, format_ts
 from tillbook.operators.mutations import set_constants
-from tillbook.operators.relational import (child_counts, latest_per_key,
-                                           not_in_filter)
+from tillbook.operators.relational import (child_counts, latest_per_key, not_in_filter,
+                                           pair_label, scalar_lookup)
 from tillbook.sinks.tables import write_version
 from tillbook.sources.tables import read_table
 
@@ -367,3 +367,40 @@ def commission_ledger(trades: DataFrame, orders: DataFrame, details: DataFrame,
 def cash_flow_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
     """The cash-flow feed over the channels whose tables the folder holds."""
     return cash_flow_ledger(read_table(spark, folder, "store_local_trade"))
+
+
+def shop_list_report(shops: DataFrame, info: DataFrame, item_types: DataFrame,
+                     area: DataFrame, channels: dict[str, DataFrame],
+                     agents: DataFrame, bee_agents: DataFrame, items: DataFrame,
+                     wiki: DataFrame) -> DataFrame:
+    """The full shop list: each shop left-joined to its info row, with
+    its category label (``shop item name--referrer item name`` from the
+    two-column type key, an error if the key is ambiguous), its
+    ``province--city`` label, count and rounded fee of paid trades for
+    each channel in ``channels`` (``{prefix: trades}``), and counts of
+    grouped agents, second-channel agents, live items and live wiki
+    entries.  Every child is aggregated once and left-joined; counts and
+    fees are 0 for shops without children."""
+    out = shops.join(info.select("tmall_shop_id", F.col("name").alias("name")),
+                     "tmall_shop_id", "left")
+    out = scalar_lookup(out, item_types,
+                        {"tmall_shop_item_type": "tmall_shop_item_type",
+                         "referrer_item_type": "referrer_item_type"},
+                        F.concat("tmall_shop_item_name", F.lit("--"), "referrer_item_name"),
+                        "tmallShopItemType")
+    out = pair_label(out, area, "province", "city", "area_id", "name", "location")
+    for prefix, trades in channels.items():
+        out = child_counts(out, paid_trades(trades), "tmall_shop_id", "tmall_shop_id", {
+            f"{prefix}OrderNum": F.count(F.lit(1)),
+            f"{prefix}OrderFee": F.round(F.sum("taobao_trade_total_fee"), 2)},
+            zero_fill=[f"{prefix}OrderNum", f"{prefix}OrderFee"])
+    children = {
+        "agentCount": agents.filter(F.col("group_code_id") > 0),
+        "beeAgentNum": bee_agents,
+        "itemLicenseCount": items.filter((F.col("deleted") == 0) & (F.col("enabled") == 1)),
+        "wikiCount": wiki.filter(F.col("is_delete") == 0),
+    }
+    for name, child in children.items():
+        out = child_counts(out, child, "tmall_shop_id", "tmall_shop_id",
+                           {name: F.count(F.lit(1))}, zero_fill=[name])
+    return out.withColumn("sessionKeyExpiredTime", format_ts("session_key_expired_time"))
