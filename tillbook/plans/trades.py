@@ -9,7 +9,7 @@ a hot shopper is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.scalar import date_lit, format_ts
@@ -269,15 +269,20 @@ FROM easy_agent
 """
 
 
-def _feed(df: DataFrame, fee, reason, trade_no, order_type, pay_time, guide_id, guide_no,
-          store_no, trade_id, trade_type, shop, post_fee) -> DataFrame:
-    return df.select(F.col(fee).alias("tradeFee") if isinstance(fee, str) else fee.alias("tradeFee"),
-                     F.lit(reason).alias("reason"), F.col(trade_no).alias("tradeNo"),
-                     F.lit(order_type).alias("orderType"), format_ts(pay_time).alias("payTime"),
-                     F.col(guide_id).alias("guide_id"), F.col(guide_no).alias("guide_no"),
-                     F.col(store_no).alias("store_no"), F.col(trade_id).alias("trade_id"),
-                     F.lit(trade_type).alias("tradeType"), F.col(shop).alias("tmall_shop_id"),
-                     (F.col(post_fee) if isinstance(post_fee, str) else post_fee).alias("post_fee"))
+def _as_col(value) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _feed(df: DataFrame, fee, reason: str, trade_no, order_type: str, pay_time, guide_id,
+          guide_no, store_no, trade_id, trade_type: str, shop, post_fee) -> DataFrame:
+    """One branch of the cash-flow feed in its common column layout;
+    column arguments are names or Column expressions."""
+    return df.select(_as_col(fee).alias("tradeFee"), F.lit(reason).alias("reason"),
+                     _as_col(trade_no).alias("tradeNo"), F.lit(order_type).alias("orderType"),
+                     format_ts(pay_time).alias("payTime"), _as_col(guide_id).alias("guide_id"),
+                     _as_col(guide_no).alias("guide_no"), _as_col(store_no).alias("store_no"),
+                     _as_col(trade_id).alias("trade_id"), F.lit(trade_type).alias("tradeType"),
+                     _as_col(shop).alias("tmall_shop_id"), _as_col(post_fee).alias("post_fee"))
 
 
 def cash_flow_ledger(local_trades: DataFrame, self_trades: DataFrame | None = None,
