@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.scalar import ts_ntz
 from tillbook.operators.mutations import assign_matched
+from tillbook.operators.render import render_bulk_upsert
 from tillbook.sinks.tables import write_text, write_version, read_whole_files
 from tillbook.session import run_folder
 from tillbook.sources.tables import read_table
@@ -25,12 +26,15 @@ from tillbook.sources.tables import read_table
 # Order types whose lines count as sales.
 SALE_ORDER_TYPES = (2, 3, 4, 5, 7)
 
-# Filler values for the columns a new product row would need in the
-# rendered insert-or-update; they never apply to known products.
+# Columns of the rendered insert-or-update, and the constant filler
+# values of the ones a new product row would need; they never apply to
+# known products.
 UPSERT_COLUMNS = ("goods_id", "real_sales_num", "sharding_key", "category_id",
                   "supplier_id", "type_id", "brand_id", "name", "new_time",
                   "carriage_time", "article_no")
-UPSERT_FILLER = '0, 0, 0, 0, "", "1991-01-01", "1991-01-01", ""'
+UPSERT_FILLER = {"category_id": "0", "supplier_id": "0", "type_id": "0", "brand_id": "0",
+                 "name": '""', "new_time": '"1991-01-01"', "carriage_time": '"1991-01-01"',
+                 "article_no": '""'}
 
 
 def net_sales(orders: DataFrame, lines: DataFrame, returns: DataFrame,
@@ -74,22 +78,9 @@ def _inputs(spark: SparkSession, folder: str):
             read_table(spark, folder, "pro_goods"))
 
 
-def tuple_line(goods_id="goods_id", sales_num="sales_num", sharding_key="sharding_key"):
-    """One VALUES tuple of the rendered insert-or-update."""
-    return F.concat(F.lit("("), F.col(goods_id).cast("string"), F.lit(", "),
-                    F.col(sales_num).cast("string"), F.lit(", "),
-                    F.col(sharding_key).cast("string"), F.lit(", " + UPSERT_FILLER + ")"))
-
-
-def _statement(tuples_col: str):
-    head = "INSERT INTO pro_goods(" + ", ".join(UPSERT_COLUMNS) + ") VALUES\n"
-    tail = "\nON DUPLICATE KEY UPDATE real_sales_num = VALUES(real_sales_num);"
-    ordered = F.transform(F.array_sort(F.col(tuples_col)), lambda t: t["line"])
-    return F.concat(F.lit(head), F.array_join(ordered, ",\n"), F.lit(tail))
-
-
 def bulk_upsert_statements(sales: DataFrame, by_shard: bool = False) -> DataFrame:
-    """Render net sales as multi-row insert-or-update statements.
+    """Render net sales as multi-row insert-or-update statements of the
+    sales counter.
 
     With ``by_shard`` there is one statement per routing key holding only
     that key's products (``sharding_key, goods_count, statement``);
@@ -98,16 +89,14 @@ def bulk_upsert_statements(sales: DataFrame, by_shard: bool = False) -> DataFram
     statement size is bounded by the product catalogue, not by the order
     volume.
     """
-    rows = sales.select(F.struct(F.col("goods_id").alias("goods_id"),
-                                 tuple_line().alias("line")).alias("t"), "sharding_key")
+    rows = sales.select("goods_id", F.col("sales_num").alias("real_sales_num"), "sharding_key")
+    rendered = render_bulk_upsert(rows, "pro_goods", UPSERT_COLUMNS, ["real_sales_num"],
+                                  "goods_id", UPSERT_FILLER,
+                                  group_by=["sharding_key"] if by_shard else [])
     if by_shard:
-        grouped = rows.groupBy("sharding_key").agg(
-            F.count(F.lit(1)).alias("goods_count"), F.collect_list("t").alias("tuples"))
-        return grouped.select("sharding_key", "goods_count",
-                              _statement("tuples").alias("statement"))
-    grouped = rows.agg(F.collect_list("t").alias("tuples"))
-    return (grouped.filter(F.size("tuples") > 0)
-            .select(_statement("tuples").alias("statement")))
+        return rendered.select("sharding_key", F.col("row_count").alias("goods_count"),
+                               "statement")
+    return rendered.select("statement")
 
 
 # ---------------------------------------------------------------- jobs

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.scalar import sql_number
 from tillbook.operators.mutations import update_from_aggregate
+from tillbook.operators.render import render_updates
 from tillbook.session import run_folder
 from tillbook.sinks.tables import write_text, write_version
 from tillbook.sources.tables import read_table
@@ -32,13 +32,15 @@ def price_from_skus(goods: DataFrame, skus: DataFrame) -> DataFrame:
 
 
 def price_update_statements(skus: DataFrame) -> DataFrame:
-    """``goods_id, min_price, execute_sql``: one UPDATE per product."""
-    low = lowest_sku_price(skus)
-    return low.select(
-        "goods_id", "min_price",
-        F.concat(F.lit("UPDATE pro_goods SET supplier_price="), sql_number("min_price"),
-                 F.lit(' WHERE goods_id="'), F.col("goods_id").cast("string"),
-                 F.lit('";')).alias("execute_sql"))
+    """``goods_id, min_price, execute_sql``: one UPDATE per product, the
+    price as a two-place number and the id as a double-quoted string."""
+    low = lowest_sku_price(skus).select(
+        F.col("goods_id").alias("id"), "min_price",
+        F.col("goods_id").cast("string").alias("goods_id"),
+        F.col("min_price").alias("supplier_price"))
+    rendered = render_updates(low, "pro_goods", ["supplier_price"], ["goods_id"], quote='"',
+                              keep=["id", "min_price"])
+    return rendered.select(F.col("id").alias("goods_id"), "min_price", "execute_sql")
 
 
 def statement_page(statements: DataFrame, offset: int = 0, limit: int = 1000,
