@@ -242,3 +242,24 @@ def test_shop_list_report(spark):
     assert (one.agentCount, two.agentCount, two.beeAgentNum) == (1, 1, 1)
     assert (one.itemLicenseCount, one.wikiCount, two.wikiCount) == (1, 1, 0)
     assert one.sessionKeyExpiredTime == "2024-05-01 08:00:00"
+
+
+def test_merge_into_conflict_rules(spark):
+    target = spark.createDataFrame([(1, "a", "x")], KV)
+    source = spark.createDataFrame([(1, "b", "y"), (2, "c", "z")], KV)
+    assert _rows(mu.merge_into(target, source, "k", "ignore")) == [(1, "a", "x"), (2, "c", "z")]
+    assert _rows(mu.merge_into(target, source, "k", "update", ["b"])) == \
+        [(1, "a", "y"), (2, "c", "z")]
+    with pytest.raises(mu.DuplicateKey):
+        mu.merge_into(target, source, "k")
+    fresh = spark.createDataFrame([(3, "d", "w")], KV)
+    assert len(_rows(mu.merge_into(target, fresh, "k"))) == 2
+
+
+def test_insert_by_position_into_catalog_table(spark):
+    from tillbook.sinks.tables import insert_by_position
+    spark.sql("CREATE TABLE IF NOT EXISTS pos_target (sku bigint, price decimal(18,2)) USING parquet")
+    src = spark.createDataFrame([(7, decimal.Decimal("1.50"))], "other_id long, other_price decimal(18,2)")
+    insert_by_position(src, "pos_target")
+    assert [tuple(r) for r in spark.table("pos_target").collect()] == [(7, decimal.Decimal("1.50"))]
+    spark.sql("DROP TABLE pos_target")

@@ -47,3 +47,9 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("recursiveFileLookup", True)
             .text(path, wholetext=True)
             .select("value", F.col("_metadata.file_path").alias("path")))
+
+
+def insert_by_position(df: DataFrame, table: str) -> None:
+    """``INSERT INTO table SELECT * FROM df``: append to a catalog table
+    matching columns by position, as the table defines them."""
+    df.write.insertInto(table)
