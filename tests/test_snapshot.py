@@ -79,3 +79,15 @@ def test_counts_and_inactivity(spark):
     assert (2, dt.date(2024, 3, 1)) not in rows
     day = rows[(2, dt.date(2024, 3, 2))]
     assert day.order_num == 0 and day.no_transaction_day is None
+
+
+def test_backfill_command(spark, scratch_dir, capsys):
+    from tillbook import cli
+    args = ["backfill", "--tables", table_set("odd"), "--target", scratch_dir + "/snap",
+            "--start", "2024-03-01", "--end", "2024-03-03"]
+    assert cli.main(args, spark=spark) == 0
+    assert cli.main(args, spark=spark) == 0
+    out = capsys.readouterr().out
+    assert out.count("computed") == 1
+    days = sn.written_days(spark, scratch_dir + "/snap")
+    assert days == {dt.date(2024, 3, 1), dt.date(2024, 3, 2)}
