@@ -91,3 +91,12 @@ def test_backfill_command(spark, scratch_dir, capsys):
     assert out.count("computed") == 1
     days = sn.written_days(spark, scratch_dir + "/snap")
     assert days == {dt.date(2024, 3, 1), dt.date(2024, 3, 2)}
+
+
+def test_snapshot_from_current_state_table(spark):
+    from tillbook.operators.relational import latest_per_key
+    m, o, s, mem = sn._snapshot_inputs(spark, table_set("odd"))
+    current = latest_per_key(o, "line_order_id", "update_time")
+    a = sn.merchant_snapshot(m, o, s, mem, "2024-03-10", "2024-03-12")
+    b = sn.merchant_snapshot(m, current, s, mem, "2024-03-10", "2024-03-12", orders_current=True)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

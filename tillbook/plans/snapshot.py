@@ -58,8 +58,13 @@ def _day(value) -> _dt.date:
 
 
 def merchant_snapshot(merchants: DataFrame, orders: DataFrame, sheets: DataFrame,
-                      members: DataFrame, start, end) -> DataFrame:
-    """Snapshot rows for every day ``d`` in ``[start, end)``."""
+                      members: DataFrame, start, end, orders_current: bool = False) -> DataFrame:
+    """Snapshot rows for every day ``d`` in ``[start, end)``.
+
+    ``orders`` is the order extract, reduced here to each order's latest
+    version; pass ``orders_current=True`` when it already is a current-state
+    table (such as the one the order stream keeps), which saves a sort of
+    the whole extract."""
     start, end = _day(start), _day(end)
     lo, hi = date_lit(start), date_lit(end)
 
@@ -70,8 +75,9 @@ def merchant_snapshot(merchants: DataFrame, orders: DataFrame, sheets: DataFrame
     spine = (live.withColumn("date_date", F.explode(F.sequence(
                  "first_day", F.date_sub(hi, 1), F.expr("INTERVAL 1 DAY")))))
 
-    current = latest_per_key(orders, "line_order_id", "update_time") \
-        .filter(F.col("delete_flag") == 0)
+    current = orders if orders_current else latest_per_key(orders, "line_order_id",
+                                                            "update_time")
+    current = current.filter(F.col("delete_flag") == 0)
     valid = F.col("order_status").isin(list(VALID_ORDER_STATUSES))
     paid_day = F.to_date("payment_time")
     paid = (current.filter((paid_day >= lo) & (paid_day < hi))
