@@ -263,3 +263,11 @@ def test_insert_by_position_into_catalog_table(spark):
     insert_by_position(src, "pos_target")
     assert [tuple(r) for r in spark.table("pos_target").collect()] == [(7, decimal.Decimal("1.50"))]
     spark.sql("DROP TABLE pos_target")
+
+
+def test_null_order_values_keep_their_rows(spark):
+    target = spark.createDataFrame([], KV)
+    source = spark.createDataFrame([(1, "a", "x", None), (2, "b", "y", None), (2, "c", "z", 5)],
+                                   KV + ", o int")
+    assert _rows(mu.upsert(target, source, "k", ["b"], "o")) == [(1, "a", "x"), (2, "b", "z")]
+    assert _rows(mu.insert_ignore(target, source, "k", "o")) == [(1, "a", "x"), (2, "b", "y")]

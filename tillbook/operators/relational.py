@@ -20,9 +20,14 @@ def _cols(names: str | Sequence[str]) -> list[str]:
 
 
 def order_key(order_by: str | Sequence[str]) -> Column:
-    """A single comparable value for a (possibly multi-column) order."""
-    cols = _cols(order_by)
-    return F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c) for c in cols])
+    """A single comparable, never-NULL value for a (possibly multi-column)
+    order.  NULLs sort before any value, as in Spark's ascending order, and
+    a row with a NULL order value is still picked up by ``max_by`` and
+    ``min_by`` (which skip NULL orderings)."""
+    parts = []
+    for c in _cols(order_by):
+        parts += [F.col(c).isNotNull(), F.col(c)]
+    return F.struct(*parts)
 
 
 def pick_per_key(df: DataFrame, keys: str | Sequence[str],
@@ -31,8 +36,8 @@ def pick_per_key(df: DataFrame, keys: str | Sequence[str],
     """Whole row with the greatest (``latest``) or least order value per key.
 
     ``order_by`` must be a total order within a key; otherwise any of the
-    tied rows may be returned.  Rows with a NULL order value lose to any
-    non-NULL one.  Output columns keep the input order.
+    tied rows may be returned.  NULL order values sort first.  Output
+    columns keep the input order.
     """
     keys = _cols(keys)
     columns = list(columns) if columns is not None else df.columns

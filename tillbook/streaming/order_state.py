@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import latest_per_key
+from tillbook.operators.relational import latest_per_key, order_key
 from tillbook.session import run_folder
 from tillbook.streaming.common import (compact, read_merged, run_available, table_stream,
                                        write_batch)
@@ -29,7 +29,7 @@ def current_state_updates(stream: DataFrame, key: str = KEY,
     key touched by the batch (update output mode)."""
     carried = [c for c in stream.columns if c != key]
     return (stream.groupBy(key)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in carried]), F.col(version)).alias("_r"))
+            .agg(F.max_by(F.struct(*[F.col(c) for c in carried]), order_key(version)).alias("_r"))
             .select(key, *[F.col(f"_r.{c}").alias(c) for c in carried]))
 
 
