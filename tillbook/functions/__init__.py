@@ -1,0 +1 @@
+"""Column expressions: typed literals, SQL literal rendering, money and time formatting."""

@@ -1,0 +1 @@
+"""Outputs: table versions, text, CSV and workbook exports, live databases."""

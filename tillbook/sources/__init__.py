@@ -1,0 +1 @@
+"""Inputs: folder and catalog databases, JDBC, delimited files, landing-folder uploads."""

@@ -1,0 +1 @@
+"""Restartable streaming jobs with idempotent per-batch sinks."""
