@@ -28,7 +28,7 @@ def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, decimal.Decimal):
-        return value.normalize() if value == value.to_integral() else value.normalize()
+        return value.normalize()
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value

@@ -15,8 +15,9 @@ def test_daily_matches_sql(spark, tables):
                 sn.DAILY_MERCHANT_SNAPSHOT_SQL)
 
 
-def test_backfill_matches_sql(spark):
-    folder = table_set("sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_backfill_matches_sql(spark, tables):
+    folder = table_set(tables)
     assert_same(sn.daily_snapshot_backfill_job(spark, folder), folder,
                 sn.DAILY_SNAPSHOT_BACKFILL_SQL)
 
