@@ -88,3 +88,12 @@ class SqliteConnector:
     def __call__(self):
         import sqlite3
         return sqlite3.connect(self.path, timeout=self.timeout)
+
+
+def execute_statements(statements: DataFrame, connect: Callable, manifest_path: str,
+                       **options) -> DataFrame:
+    """Run the statements once (see :func:`apply_statements`), write the
+    per-partition outcome to ``manifest_path`` and return it read back, so
+    that looking at the result does not run the statements again."""
+    apply_statements(statements, connect, **options).write.parquet(manifest_path)
+    return statements.sparkSession.read.parquet(manifest_path)
