@@ -3,6 +3,7 @@ checks of the keyed merges against row-at-a-time models."""
 
 import datetime as dt
 import decimal
+import glob
 import sqlite3
 
 import pytest
@@ -194,8 +195,12 @@ def test_batch_copy_fails_on_duplicate_key(spark, scratch_dir):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "id long, v string")
     with pytest.raises(mu.DuplicateKey, match="1"):
         copies.batch_copy(rows, scratch_dir + "/a", "id")
-    ok = rows.filter(F.col("v") != "b")
+    ok = rows.filter(F.col("v") != "b").coalesce(1)
     assert copies.batch_copy(ok, scratch_dir + "/b", "id", batch_size=1).count() == 2
+    # two rows in batches of one: two batch files, none empty
+    files = glob.glob(scratch_dir + "/b/*.parquet")
+    assert len(files) == 2
+    assert all(spark.read.parquet(f).count() == 1 for f in files)
     with pytest.raises(mu.DuplicateKey):
         copies.batch_copy(ok, scratch_dir + "/c", "id", target=ok)
 
