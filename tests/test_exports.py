@@ -3,7 +3,6 @@ import decimal
 import glob
 import os
 
-from pyspark.sql import functions as F
 
 from tillbook.plans.exports import ingest_workbooks
 from tillbook.sinks.exports import export_by_group, export_csv, read_csv_text, read_csv_typed

@@ -1,7 +1,6 @@
 """JDBC paths against Spark's embedded Derby (in-process, no server),
 delimited files, and the dimension lookups."""
 
-import decimal
 import uuid
 
 import pytest
