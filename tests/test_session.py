@@ -16,3 +16,18 @@ def test_session_settings(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert spark.conf.get("spark.ui.enabled") == "false"
+
+
+def test_version_micros_ignore_the_session_zone(spark):
+    import datetime as dt
+    from tillbook.functions.scalar import ntz_micros
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 0, 123456),)], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(ntz_micros("t").alias("u")).collect()[0].u
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = int((dt.datetime(2024, 3, 10, 2, 30, 0, 123456) - dt.datetime(1970, 1, 1))
+               / dt.timedelta(microseconds=1))
+    assert got == want

@@ -66,3 +66,14 @@ def sql_number(column: str | Column) -> Column:
     NULL rendered as the keyword NULL."""
     col = F.col(column) if isinstance(column, str) else column
     return F.coalesce(col.cast("string"), F.lit("NULL"))
+
+
+def ntz_micros(column: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, computed
+    from its date and time-of-day fields so that the session time zone
+    (and its daylight-saving gaps) cannot shift it."""
+    col = F.col(column) if isinstance(column, str) else column
+    return (F.unix_date(F.to_date(col)).cast("bigint") * 86_400_000_000
+            + F.hour(col).cast("bigint") * 3_600_000_000
+            + F.minute(col).cast("bigint") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("bigint"))

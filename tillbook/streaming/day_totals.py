@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
+from tillbook.functions.scalar import ntz_micros
 from tillbook.session import run_folder
 from tillbook.streaming.common import (compact, read_merged, run_available, table_stream,
                                        write_batch)
@@ -49,7 +50,7 @@ def order_facts(orders: DataFrame) -> DataFrame:
 
     return orders.select(
         "line_order_id",
-        F.unix_micros(F.col("update_time").cast("timestamp")).alias("ut"),
+        ntz_micros("update_time").alias("ut"),
         F.coalesce(qualifies, F.lit(False)).alias("q"),
         F.coalesce("associator_id", F.lit(0)).cast("bigint").alias("assoc"),
         F.coalesce(F.unix_date(F.to_date("payment_time")), F.lit(0)).alias("pday"),
