@@ -31,3 +31,17 @@ def test_version_micros_ignore_the_session_zone(spark):
     want = int((dt.datetime(2024, 3, 10, 2, 30, 0, 123456) - dt.datetime(1970, 1, 1))
                / dt.timedelta(microseconds=1))
     assert got == want
+
+
+def test_timestamp_text_ignores_the_session_zone(spark):
+    import datetime as dt
+    from tillbook.functions.scalar import format_ts
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 31, 59, 999999),), (None,)],
+                               "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r.s for r in df.select(format_ts("t").alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2024-03-10 02:31:59", None]

@@ -12,8 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Timestamp text as the reports show it (date, then 24-hour time).
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
 def ts_ntz(value) -> Column:
@@ -39,9 +37,13 @@ def money(column: Column | str, precision: int = 18) -> Column:
 
 
 def format_ts(column: str | Column) -> Column:
-    """Render a timestamp as ``yyyy-MM-dd HH:mm:ss`` text, NULL kept."""
+    """Render a ``timestamp_ntz`` as ``yyyy-MM-dd HH:mm:ss`` text (fraction
+    dropped), NULL kept.  Built from the date and time fields, so the
+    session time zone and its daylight-saving gaps cannot shift it."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.date_format(col, TIMESTAMP_TEXT)
+    text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(col), F.month(col),
+                           F.dayofmonth(col), F.hour(col), F.minute(col), F.second(col))
+    return F.when(col.isNotNull(), text)
 
 
 def byte_length(column: str | Column) -> Column:
