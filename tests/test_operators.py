@@ -276,3 +276,11 @@ def test_null_order_values_keep_their_rows(spark):
                                    KV + ", o int")
     assert _rows(mu.upsert(target, source, "k", ["b"], "o")) == [(1, "a", "x"), (2, "b", "z")]
     assert _rows(mu.insert_ignore(target, source, "k", "o")) == [(1, "a", "x"), (2, "b", "y")]
+
+
+def test_width_audit_from_declared_table(spark):
+    t = spark.createDataFrame([("ab",)], "c string")
+    declared = spark.createDataFrame([("t", "c", 1)], "table_name string, column_name string, "
+                                                      "declared_bytes long")
+    out = audits.column_widths({"t": t}, audits.declared_widths(declared)).collect()
+    assert [(r.column_name, r.actual_bytes, r.over) for r in out] == [("c", 2, True)]

@@ -92,6 +92,17 @@ def column_widths(tables: Mapping[str, DataFrame],
             .orderBy("table_name", "column_name"))
 
 
+def declared_widths(rows: DataFrame) -> dict[str, dict[str, int]]:
+    """Declared widths from a ``table_name, column_name, declared_bytes``
+    table (as a database's information schema lists them).  It holds one
+    row per declared column, so it is read to the driver as audit
+    metadata."""
+    out: dict[str, dict[str, int]] = {}
+    for row in rows.select("table_name", "column_name", "declared_bytes").toLocalIterator():
+        out.setdefault(row.table_name, {})[row.column_name] = int(row.declared_bytes)
+    return out
+
+
 def df_missing(tables: Mapping[str, DataFrame], widths: Mapping[str, int]) -> DataFrame:
     """One row of -1 per column, for a table that does not exist."""
     any_df = next(iter(tables.values()))
