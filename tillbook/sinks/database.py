@@ -3,7 +3,8 @@
 Each partition opens its own connection (through a picklable
 ``connect()`` callable returning a DB-API connection), executes its
 statements in order, commits every ``commit_every`` statements and, on
-the first error, rolls back the open batch and stops that partition.  It
+the first error, rolls back the open batch and stops that partition (one
+partition gives a fully serial run that stops at the first error).  It
 returns one row per partition: statements executed and committed, and
 the error if any.  A retried task replays its committed batches, so the
 statements must be idempotent (an ``UPDATE ... SET x = constant`` is);
