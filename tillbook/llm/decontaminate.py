@@ -156,16 +156,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = OVERLAP_WORDS
             .where("words is not null").groupBy("doc_id", "item_id").agg(F.max("words").alias("words")))
 
 
-def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, contaminated, item_ids, overlap_words)`` for each row of ``docs``."""
-    leaks = find_leaks(docs, benchmark).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("words").alias("overlap_words"))
-    return docs.select("doc_id").join(leaks, "doc_id", "left").select(
-        "doc_id", F.col("item_ids").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids"),
-        F.coalesce("overlap_words", F.lit(0)).alias("overlap_words"))
-
-
 def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents repeat passages of the benchmark."""
-    return mark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    """Documents that repeat passages of the benchmark, with the items they repeat."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
