@@ -8,21 +8,24 @@ scanned against the sorted levels of an index family (``Levels``); what is new
 becomes a level of its own, and levels of like size are merged, so each suffix
 is moved a logarithmic number of times.
 
+A passage's anchor is the smallest hash of any ``ANCHOR`` bytes within.  Equal
+passages have equal anchors, so anchors are counted first, and only passages
+whose anchor stands in several places are looked at.
+
 The family is used twice.  Tasks that read documents keep the latest levels
 only, and pass a passage on when it is new to them, so one that stands in many
 documents reaches the second step once per task or so.  There, tasks hold all
-passages with the same anchor, the smallest hash of any ``ANCHOR`` bytes within.
+passages with the same anchor.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import SLICE_BYTES, binary_column, text_slices, utf8_bytes
@@ -82,12 +85,12 @@ def _rolling(data: np.ndarray, length: int) -> np.ndarray:
     return mix((total[length:] - total[:-length]) * back)
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of each ``width`` values in a row."""
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of each ``width`` values in a row."""
     out, held = values, 1
     while held < width:
         step = min(held, width - held)
-        out = np.minimum(out[:-step], out[step:])
+        out = pick(out[:-step], out[step:])
         held += step
     return out
 
@@ -111,6 +114,39 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], cuts]), np.concatenate([cuts, [len(columns[0])]]) - 1
 
 
+def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of all passages, with their documents.  ``key`` brings those
+    together that have to be counted.  Anchors that a slice holds several times
+    are ``sure``; for them one row without a document is counted."""
+    width = length - ANCHOR + 1
+    for batch in batches:
+        for part in text_slices(batch, "text", 4 * SLICE_BYTES):
+            data, ends = utf8_bytes(part.column("text"))
+            at, _ = _inside(ends, length)
+            if not len(at):
+                continue
+            hashes = _rolling(data, ANCHOR)
+            best = np.zeros(len(hashes) + width - 1, np.uint64)
+            best[at + width - 1] = _sliding(np.minimum, hashes, width)[at]
+            places = np.flatnonzero(_sliding(np.maximum, best, width) == hashes)
+            row = np.searchsorted(ends, places, side="right") - 1
+            values, back, held = np.unique(hashes[places], return_inverse=True, return_counts=True)
+            sure, notice = held[back] > 1, values[held > 1]
+            # of a document's equal anchors one is enough
+            twice = np.zeros(len(places), bool)
+            order = np.lexsort((row, back))
+            twice[order[1:]] = (back[order[1:]] == back[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
+            row, sure, value = row[~twice], sure[~twice], hashes[places[~twice]]
+            key = np.where(sure, mix(value + places[~twice].astype(np.uint64)), value)
+            none = pa.nulls(len(notice), pa.int64())
+            own = part.select(["id", "version"]).take(pa.array(row))
+            yield pa.RecordBatch.from_pydict({
+                "key": pa.array(np.concatenate([key, notice]).view(np.int64)),
+                "sure": pa.concat_arrays([pa.array(value.view(np.int64), mask=~sure), none]),
+                "id": pa.concat_arrays([own.column("id"), none]),
+                "version": pa.concat_arrays([own.column("version"), none])})
+
+
 def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Stretches of a document: those that repeat earlier text of this task
     (without bytes), and the others, cut where the anchor changes."""
@@ -119,12 +155,18 @@ def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         for part in text_slices(batch, "text"):
             data, ends = utf8_bytes(part.column("text"))
             at, row = _inside(ends, length)
+            if not len(at):
+                continue
+            anchor = _sliding(np.minimum, _rolling(data, ANCHOR), length - ANCHOR + 1)[at]
+            first, last = _runs(row, anchor)
+            several = np.repeat(np.isin(anchor[first], pc.list_flatten(part.column("anchors")).to_numpy().view(np.uint64)),
+                                last - first + 1)
+            at, row, anchor = at[several], row[several], anchor[several]
             if not len(at):
                 continue
             old = seen.repeats(_rolling(data, length)[at])
-            anchor = _smallest(_rolling(data, ANCHOR), length - ANCHOR + 1)[at]
             anchor[old] = 0
-            first, last = _runs(row, old, anchor)
+            first, last = _runs(row, old, anchor, at - np.arange(len(at)))
             begin, end, known = at[first], at[last] + length, old[first]
             sizes = np.where(known, 0, end - begin)
             offsets = np.concatenate([[0], np.cumsum(sizes)])
@@ -176,13 +218,23 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
+def _same_document(docs: DataFrame, found: DataFrame) -> Column:
+    return docs["id"].eqNullSafe(found["of"]) & (docs["version"] == found["in"])
+
+
 def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(id, version, spans)`` of documents ``(id, version, text)`` that repeat
     earlier text: an array of ``(begin, end)`` in bytes, which may overlap.
 
     Documents are in order of ``id`` and ``version``, which name one row.
     """
-    ordered = docs.select("id", "version", "text").sortWithinPartitions("id", "version")
+    anchors = docs.mapInArrow(lambda b: _anchors(b, length), "key long, sure long, id long, version long")
+    several = (anchors.withColumn("held", F.count("*").over(Window.partitionBy("key")))
+               .where("version is not null and (sure is not null or held > 1)")
+               .groupBy(F.col("id").alias("of"), F.col("version").alias("in"))
+               .agg(F.collect_list(F.coalesce("sure", "key")).alias("anchors")))
+    ordered = (docs.join(several, _same_document(docs, several)).select("id", "version", "text", "anchors")
+               .sortWithinPartitions("id", "version"))
     passages = ordered.mapInArrow(
         lambda b: _passages(b, length),
         "id long, version long, key long, begin long, end long, known boolean, bytes binary")
@@ -230,7 +282,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
     if not rows.groupBy("id").count().where("count > 1").isEmpty():
         once = rows.dropDuplicates(["id", "version"])
     spans = repeated_passages(once, length).select(F.col("id").alias("of"), F.col("version").alias("in"), "spans")
-    joined = rows.join(spans, rows["id"].eqNullSafe(spans["of"]) & (rows["version"] == spans["in"]), "left")
+    joined = rows.join(spans, _same_document(rows, spans), "left")
     names = [id_col, "n_bytes", "n_removed", "n_spans", "kept"]
     return joined.select("id", "text", "spans").mapInArrow(
         lambda b: _cut(b, names), f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept binary")
