@@ -4,6 +4,7 @@ checks of the keyed merges against row-at-a-time models."""
 import datetime as dt
 import decimal
 import glob
+import os
 import sqlite3
 
 import pytest
@@ -284,3 +285,15 @@ def test_width_audit_from_declared_table(spark):
                                                       "declared_bytes long")
     out = audits.column_widths({"t": t}, audits.declared_widths(declared)).collect()
     assert [(r.column_name, r.actual_bytes, r.over) for r in out] == [("c", 2, True)]
+
+
+def test_batch_copy_checks_the_archive_and_writes_no_empty_file(spark, scratch_dir):
+    rows = spark.range(0, 40, 1, 4).where("id >= 15")
+    path = scratch_dir + "/archive"
+    assert copies.batch_copy(rows, path, "id").count() == 25
+    for name in os.listdir(path):
+        if name.endswith(".parquet"):
+            assert spark.read.parquet(f"{path}/{name}").count() > 0
+    with pytest.raises(Exception, match="15|id"):
+        copies.batch_copy(rows.where("id = 15"), path, "id")
+    assert copies.batch_copy(rows.where("id < 0"), path, "id").count() == 25

@@ -1,10 +1,12 @@
 """Streaming jobs: split input in shuffled arrival order, stop and
 restart, and compare with the rule applied to the whole table."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.streaming import day_totals, order_state
+from tillbook.streaming import day_totals, landing_ingest, order_state
 from tests.conftest import table_set
 from tests.oracle import assert_same
 
@@ -72,3 +74,29 @@ def test_jobs_on_table_file(spark):
                 day_totals.ORDER_CURRENT_STATE_SQL)
     assert_same(day_totals.streaming_merchant_day_totals_job(spark, folder), folder,
                 day_totals.MERCHANT_DAY_TOTALS_SQL)
+
+
+def test_table_stored_as_folder_and_repeated_compaction(spark, scratch_dir):
+    folder = scratch_dir + "/tables"
+    source = spark.read.parquet(table_set("sf0.001") + "/shop_line_order.parquet").limit(300)
+    source.repartition(3).write.parquet(folder + "/shop_line_order.parquet")
+    work = scratch_dir + "/work"
+    current = order_state.streaming_order_current_state_job(spark, folder, work)
+    expected = sorted(r[0] for r in current.select("line_order_id").collect())
+    assert expected == sorted(r[0] for r in source.select("line_order_id").distinct().collect())
+    upto = order_state.compact_state(spark, work + "/table", source.schema)
+    assert order_state.compact_state(spark, work + "/table", source.schema) == upto
+    # a snapshot without its success marker is what an interrupted compaction leaves
+    os.remove(f"{work}/table/snapshot/upto={upto}/_SUCCESS")
+    assert order_state.compact_state(spark, work + "/table", source.schema) == upto
+    again = order_state.read_current_state(spark, work + "/table", source.schema)
+    assert sorted(r[0] for r in again.select("line_order_id").collect()) == expected
+
+
+def test_landing_stream_without_bad_records(spark, scratch_dir):
+    os.makedirs(scratch_dir + "/in/upload")
+    with open(scratch_dir + "/in/upload/a.csv", "w") as f:
+        f.write("sku_id,sku_code\n1,a\n")
+    out = landing_ingest.run_landing_ingest(
+        spark, landing_ingest.landing_files(spark, scratch_dir + "/in"), scratch_dir + "/out", scratch_dir + "/cp")
+    assert out["loaded"].count() == 1 and out["quarantine"].count() == 0 and out["report"].count() == 1

@@ -17,6 +17,7 @@ from tillbook.functions.scalar import ts_ntz
 from tillbook.operators.mutations import by_position, check_no_duplicates
 from tillbook.session import run_folder
 from tillbook.sources.tables import read_table
+from tillbook.streaming.common import path_exists
 
 DEFAULT_BATCH_ROWS = 10_000
 
@@ -25,10 +26,19 @@ def batch_copy(source: DataFrame, path: str, keys, target: DataFrame | None = No
                batch_size: int = DEFAULT_BATCH_ROWS) -> DataFrame:
     """Append ``source`` to the Parquet table at ``path`` in files of at
     most ``batch_size`` rows, failing with the clashing key if a key repeats
-    in the source or is already in ``target``.  Returns the table."""
+    in the source or is already in ``target`` (by default, the table at
+    ``path``).  Returns the table."""
+    spark = source.sparkSession
+    exists = path_exists(spark, path)
+    if target is None and exists:
+        target = spark.read.parquet(path)
     check_no_duplicates(source, target, keys)
-    (source.write.mode("append").option("maxRecordsPerFile", batch_size).parquet(path))
-    return source.sparkSession.read.parquet(path)
+    if source.isEmpty():
+        return spark.read.parquet(path) if exists else spark.createDataFrame([], source.schema)
+    # rebalancing leaves no partition empty, so no empty file is written
+    (source.hint("rebalance").write.mode("append")
+     .option("maxRecordsPerFile", batch_size).parquet(path))
+    return spark.read.parquet(path)
 
 
 def batch_copy_jdbc(source: DataFrame, url: str, table: str, keys,

@@ -57,6 +57,12 @@ def _day(value) -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
+# What the snapshot reads of an order; the rest is not shuffled.
+ORDER_COLUMNS = ("line_order_id", "associator_id", "order_status", "delete_flag", "order_amount",
+                 "pay_money", "silver_cattle", "red_cattle", "discount", "creation_time",
+                 "payment_time", "update_time")
+
+
 def merchant_snapshot(merchants: DataFrame, orders: DataFrame, sheets: DataFrame,
                       members: DataFrame, start, end, orders_current: bool = False) -> DataFrame:
     """Snapshot rows for every day ``d`` in ``[start, end)``.
@@ -75,6 +81,7 @@ def merchant_snapshot(merchants: DataFrame, orders: DataFrame, sheets: DataFrame
     spine = (live.withColumn("date_date", F.explode(F.sequence(
                  "first_day", F.date_sub(hi, 1), F.expr("INTERVAL 1 DAY")))))
 
+    orders = orders.select(*ORDER_COLUMNS)
     current = orders if orders_current else latest_per_key(orders, "line_order_id",
                                                             "update_time")
     current = current.filter(F.col("delete_flag") == 0)

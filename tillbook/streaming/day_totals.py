@@ -162,7 +162,7 @@ def run_day_totals(spark: SparkSession, stream: DataFrame, results: str,
 def streaming_merchant_day_totals_job(spark: SparkSession, folder: str,
                                       work: str | None = None) -> DataFrame:
     work = work or run_folder(spark, "merchant_day_totals")
-    stream = table_stream(spark, folder, "shop_line_order", max_files_per_trigger=1)
+    stream = table_stream(spark, folder, "shop_line_order")
     return run_day_totals(spark, stream, work + "/results", work + "/checkpoint")
 
 

@@ -67,5 +67,5 @@ def streaming_order_current_state_job(spark: SparkSession, folder: str,
                                       work: str | None = None) -> DataFrame:
     """Stream ``shop_line_order`` of ``folder`` into a current-state table."""
     work = work or run_folder(spark, "order_current_state")
-    stream = table_stream(spark, folder, "shop_line_order", max_files_per_trigger=1)
+    stream = table_stream(spark, folder, "shop_line_order")
     return run_order_state(spark, stream, work + "/table", work + "/checkpoint")
