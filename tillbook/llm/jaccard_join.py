@@ -78,11 +78,10 @@ def frequent_shingles(texts: DataFrame, size: int, share: float = FREQUENT_SHARE
     share, whatever their number.  It only sets the order in which shingles
     are tried: a shingle missed or listed wrongly costs time, not results.
     """
-    local = texts.select("text").mapInArrow(
-        lambda b: _local_frequent(b, size, share / 2), "shingle long, held long, rows long")
-    total = local.where("shingle is null").agg(F.sum("rows")).first()[0] or 0
-    found = (local.where("shingle is not null").groupBy("shingle").agg(F.sum("held").alias("held"))
-             .where(F.col("held") >= max(8, int(total * share))).select("shingle").toArrow())
+    least = max(8, int(texts.count() * share))
+    found = (texts.select("text").mapInArrow(lambda b: _local_frequent(b, size, share / 2), "shingle long, held long")
+             .groupBy("shingle").agg(F.sum("held").alias("held"))
+             .where(F.col("held") >= least).select("shingle").toArrow())
     return np.sort(found.column(0).to_numpy().view(np.uint64)) if found.num_rows else np.zeros(0, np.uint64)
 
 
@@ -106,10 +105,7 @@ def _local_frequent(batches: Iterator[pa.RecordBatch], size: int, share: float)
                                   np.concatenate([held, counts[several]]))
             stay = held >= share * rows
             keys, held = keys[stay], held[stay]
-    schema = pa.schema([("shingle", pa.int64()), ("held", pa.int64()), ("rows", pa.int64())])
-    yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([0]), pa.array([rows])], schema=schema)
-    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(held),
-                                      pa.array(np.zeros(len(keys), np.int64))], schema=schema)
+    yield pa.RecordBatch.from_pydict({"shingle": keys.view(np.int64), "held": held})
 
 
 def _counted(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
