@@ -43,7 +43,7 @@ def test_group_export_each_id_once_per_group(spark, scratch_dir):
     export_by_group(rows, groups, "id", scratch_dir + "/g")
     folders = sorted(os.path.basename(p) for p in glob.glob(scratch_dir + "/g/group_name=*"))
     assert folders == ["group_name=a", "group_name=b"]
-    assert len(glob.glob(scratch_dir + "/g/group_name=a/*.csv")) == 1
+    assert os.listdir(scratch_dir + "/g/group_name=a") == ["a.csv"]
     back = read_csv_typed(spark, scratch_dir + "/g", rows.schema)
     counts = {r.group_name: r["count"] for r in back.groupBy("group_name").count().collect()}
     assert counts == {"a": 1, "b": 2}
@@ -79,18 +79,22 @@ def test_workbook_date_serials(spark):
     assert rows[2].at == dt.datetime(2024, 1, 1, 3, 0) and rows[2].day == dt.date(2024, 1, 2)
 
 
-def test_hot_group_is_split(spark, scratch_dir):
-    rows = spark.range(0, 50).selectExpr("id", "id % 2 AS half")
-    groups = spark.createDataFrame([("big", i) for i in range(50)] + [("small", 3)],
-                                   "group_name string, id long")
-    # tiny data would be merged back into one partition by AQE
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_large_group_is_one_file(spark, scratch_dir):
+    rows = spark.range(0, 5000, numPartitions=6).selectExpr("id", "concat('line\\n', id) AS note")
+    groups = spark.range(5000).selectExpr("'big group' AS group_name", "id").union(
+        spark.sql("SELECT 'small', 3L"))
+    # tiny data would be merged into one partition, hence one part, otherwise
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        export_by_group(rows, groups, "id", scratch_dir + "/g", rows_per_file=20)
+        export_by_group(rows, groups, "id", scratch_dir + "/g")
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert len(glob.glob(scratch_dir + "/g/group_name=small/*.csv")) == 1
-    big = glob.glob(scratch_dir + "/g/group_name=big/*.csv")
-    assert 1 < len(big) <= 3
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert [f for f in os.listdir(scratch_dir + "/g/group_name=big group") if f.endswith(".csv")] == ["big group.csv"]
     back = read_csv_typed(spark, scratch_dir + "/g", rows.schema)
-    assert back.filter("group_name = 'big'").count() == 50
+    assert sorted(r.id for r in back.filter("group_name = 'big group'").collect()) == list(range(5000))
+    assert back.filter("group_name = 'small'").first().note == "line\n3"
+
+
+def test_workbook_keeps_special_characters():
+    rows = [["a\r\nb", "bell \x07", "_x0007_ as text", "tab\t"]]
+    assert decode_workbook(encode_workbook(list("abcd"), rows))[1] == rows[0]

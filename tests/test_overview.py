@@ -1,30 +1,38 @@
-"""The staged overview against DuckDB running the same stage bodies."""
+from tillbook.plans import overview, views
+from tests.conftest import table_set
 
-import duckdb
-import glob
-import os
 
-from tillbook.plans import overview, scripts, views
-from tests.conftest import table_set
-from tests.oracle import normalized
+def test_overview_by_hand(spark):
+    merchants = spark.createDataFrame(
+        [(1, "a1", "t1", "Corner Shop", "P", "C", "D", "2024-01-02"), (2, "a2", None, "Kiosk", None, None, None, None)],
+        "associator_id long, account_id string, my_terminal_code string, associator_name string, "
+        "province_name string, city_name string, district_name string, first_order_time string")
+    members = spark.createDataFrame([(1, 10, 3)], "associator_id long, total_member_count int, today_member_count int")
+    referred = spark.createDataFrame([(2, 4)], "associator_id long, terminal_count int")
+    orders = spark.createDataFrame(
+        [(1, 1.5, 2.5, 2, 9.0, 7), (3, 1.0, 1.0, 1, 1.0, 1)],
+        "associator_id long, yestoday_amount double, today_amount double, today_order_count int, "
+        "order_amount double, order_count int")
+    got = overview.merchant_overview(merchants, {"om": members, "toa": referred, "slo": orders})
+    assert {tuple(r) for r in got.collect()} == {
+        (1, "a1", "t1", "Corner Shop", "P", "C", "D", "2024-01-02", 10, 3, None, 1.5, 2.5, 2, 9.0, 7),
+        (2, "a2", None, "Kiosk", None, None, None, None, None, None, 4, None, None, None, None, None)}
+    assert got.columns[1] == "商家账号" and got.columns[-1] == "交易订总数"
 
 
-def test_overview_matches_duckdb_stages(spark):
+def test_overview_from_stage_files(spark):
     folder = table_set("sf0.01")
     got = overview.merchant_overview_job(spark, folder)
-    landing = spark.read.parquet(folder + "/landing_file.parquet")
-    stages = scripts.stage_file_extract_job(spark, folder).collect()
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[:-8]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    for stage in stages:
-        if stage.name and stage.body.strip():
-            con.execute(f"CREATE VIEW {stage.name} AS {stage.body}")
-    want = con.execute(overview.MERCHANT_OVERVIEW_QUERY.replace("`", '"')).fetchall()
-    assert len(got.columns) == 16 and got.columns[1] == "商家账号"
-    assert normalized(tuple(r) for r in got.collect()) == normalized(want)
-    assert landing.count() > 0
+    assert len(got.columns) == 16
+    assert got.count() == spark.table("oa").count() > 0
+
+
+def test_staged_query(spark):
+    tables = {"shops": spark.createDataFrame([(1, 5), (2, 7)], "id int, sales int")}
+    stages = spark.createDataFrame([("big", "SELECT id FROM shops WHERE sales > 5;"), ("none", " ")],
+                                   "name string, body string")
+    assert [r.id for r in overview.staged_query(spark, tables, stages, "SELECT * FROM big").collect()] == [2]
+    assert overview.staged_query(spark, tables, stages, " ") is None
 
 
 def test_publish_views_queryable(spark):

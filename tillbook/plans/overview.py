@@ -2,10 +2,9 @@
 
 The stage folder holds one query per stage, each file naming its stage
 (``-- table_name: x``) before its body (``-- statment``).  Every stage
-becomes a session view over the shop tables, and the final query joins
-them onto the merchant stage.  Views are lazy, so Catalyst plans the
-stages and the final join as one query and prunes what the final query
-does not use.  An empty stage body defines nothing.
+becomes a session view over the shop tables, and the overview joins them
+onto the merchant stage.  Views are lazy, so Catalyst plans the stages and
+the joins as one query and prunes what the overview does not use.  An empty stage body defines nothing.
 """
 
 from __future__ import annotations
@@ -13,36 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.relational import fold_joins
 from tillbook.plans.scripts import extract_stage
 from tillbook.session import run_folder
 from tillbook.sinks.workbook import write_workbooks
 from tillbook.sources.tables import SHOP_TABLES, read_tables, register_views
 
-# The overview: merchant profile with member, referral and order totals,
-# labelled as the report shows them.
-MERCHANT_OVERVIEW_QUERY = """
-SELECT
-    oa.associator_id,
-    oa.account_id AS `商家账号`,
-    oa.my_terminal_code AS `推广号`,
-    oa.associator_name AS `商家名称`,
-    oa.province_name AS `省`,
-    oa.city_name AS `市`,
-    oa.district_name AS `区`,
-    oa.first_order_time AS `第一次订单时间`,
-    om.total_member_count AS `用户数`,
-    om.today_member_count AS `今日用户数`,
-    toa.terminal_count AS `推广商家数`,
-    slo.yestoday_amount AS `前一天交易金额`,
-    slo.today_amount AS `今日交易金额`,
-    slo.today_order_count AS `今日订单数`,
-    slo.order_amount AS `交易总额`,
-    slo.order_count AS `交易订总数`
-FROM oa
-LEFT JOIN om ON om.associator_id = oa.associator_id
-LEFT JOIN slo ON slo.associator_id = oa.associator_id
-LEFT JOIN toa ON toa.associator_id = oa.associator_id
-"""
+# What the report shows of each merchant, and the totals that other stages
+# add to it: stage column -> report label.
+PROFILE = {
+    "account_id": "商家账号", "my_terminal_code": "推广号", "associator_name": "商家名称",
+    "province_name": "省", "city_name": "市", "district_name": "区", "first_order_time": "第一次订单时间",
+}
+TOTALS = {
+    "om": {"total_member_count": "用户数", "today_member_count": "今日用户数"},
+    "toa": {"terminal_count": "推广商家数"},
+    "slo": {"yestoday_amount": "前一天交易金额", "today_amount": "今日交易金额", "today_order_count": "今日订单数",
+            "order_amount": "交易总额", "order_count": "交易订总数"},
+}
+
+
+def _labelled(stage: DataFrame, labels: dict[str, str]) -> DataFrame:
+    return stage.select("associator_id", *[F.col(c).alias(label) for c, label in labels.items()])
+
+
+def merchant_overview(merchants: DataFrame, totals: dict[str, DataFrame]) -> DataFrame:
+    """One labelled row per merchant with the totals of the stages in
+    ``TOTALS``; a merchant that a stage does not know has NULL there."""
+    return fold_joins(_labelled(merchants, PROFILE), [
+        (_labelled(totals[stage], labels), "associator_id", "left") for stage, labels in TOTALS.items()])
 
 
 def register_stages(spark: SparkSession, stages: DataFrame) -> list[str]:
@@ -72,7 +70,9 @@ def merchant_overview_job(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_tables(spark, folder, [t for t in SHOP_TABLES if t != "landing_file"])
     landing = read_tables(spark, folder, ["landing_file"])["landing_file"]
     stages = extract_stage(landing.filter(F.col("path").rlike(r"(^|/)sqls/[^/]+$")))
-    overview = staged_query(spark, tables, stages, MERCHANT_OVERVIEW_QUERY)
+    register_views(tables)
+    register_stages(spark, stages)
+    overview = merchant_overview(spark.table("oa"), {stage: spark.table(stage) for stage in TOTALS})
     path = run_folder(spark, "merchant_overview")
     overview.write.parquet(path + "/table")
     written = spark.read.parquet(path + "/table")

@@ -6,17 +6,23 @@ doubled, NULL as an empty field and no index column.  Timestamps keep
 their microseconds.
 
 A group export scans the data once and joins it to the distinct
-``(group, id)`` pairs, then writes one folder per group (``partitionBy``),
-instead of one query per group.  Any failed task fails the whole write,
+``(group, id)`` pairs, then writes one file per group, instead of running
+one query per group.  Any failed task fails the whole write,
 so a group never silently goes missing.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.session import run_timestamp
+from tillbook.session import run_folder, run_timestamp
+from tillbook.sinks.workbook import file_system
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -63,33 +69,54 @@ def read_csv_typed(spark: SparkSession, path: str, schema) -> DataFrame:
     return _read(spark, path, schema)
 
 
-DEFAULT_ROWS_PER_FILE = 1_000_000
-
-
 def export_by_group(rows: DataFrame, groups: DataFrame, key: str, folder: str,
-                    group_col: str = "group_name", id_col: str = "id",
-                    rows_per_file: int | None = DEFAULT_ROWS_PER_FILE) -> str:
-    """Write the rows of each named id list to its own folder
-    ``<folder>/<group_col>=<name>``.
+                    group_col: str = "group_name", id_col: str = "id") -> str:
+    """Write the rows of each named id list to its own file
+    ``<folder>/<group_col>=<name>/<name>.csv``.
 
     ``groups`` holds ``(group_col, id_col)`` and may list an id in several
     groups or twice in one; each group gets the id's rows once.  A group
-    of up to ``rows_per_file`` rows is written as one file by one task; a
-    larger group is spread over ``ceil(rows / rows_per_file)`` files and
-    tasks, so a hot group does not serialize the export.  Group sizes come
-    from a per-key count of ``rows`` (one small aggregate), not from the
-    rows themselves.
+    without rows has no file.  Many tasks write a large group's rows, and one
+    then joins their parts byte by byte, so no task holds a group in memory.
     """
+    spark = rows.sparkSession
     pairs = groups.select(group_col, F.col(id_col).alias(key)).distinct()
     joined = pairs.join(rows, key, "inner").select(group_col, *rows.columns)
-    if rows_per_file:
-        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        files = (pairs.join(per_key, key, "inner").groupBy(group_col)
-                 .agg(F.ceil(F.sum("_n") / F.lit(rows_per_file)).cast("int").alias("_files")))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_files"))
-        joined = (joined.join(files, group_col, "inner")
-                  .repartition(group_col, salt).drop("_files"))
-    else:
-        joined = joined.repartition(group_col)
-    joined.write.options(**CSV_OPTIONS).partitionBy(group_col).csv(folder)
+    parts = run_folder(spark, "group_parts")
+    (joined.hint("rebalance", F.col(group_col)).write.mode("append")
+     .options(**CSV_OPTIONS | {"header": "false"}).partitionBy(group_col).csv(parts))
+
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    place = F.split("path", "/")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(parts)
+             .groupBy(F.element_at(place, -2).alias("group"))
+             .agg(F.sort_array(F.collect_list(F.element_at(place, -1))).alias("names"))
+             .repartition(spark.sparkContext.defaultParallelism, "group"))
+    files.mapInArrow(_joiner(parts, folder.rstrip("/"), header.getvalue().encode()), "file string").collect()
+    store, at = file_system(parts)
+    store.delete_dir(at)
     return folder
+
+
+def _joiner(parts: str, folder: str, header: bytes):
+    """Task that joins each group's parts into one file, which gets its name
+    when it is complete."""
+    def join(batches):
+        source, source_at = file_system(parts)
+        target, target_at = file_system(folder)
+        for batch in batches:
+            for row in batch.to_pylist():
+                group = row["group"]
+                own = f"{target_at}/{group}"
+                target.create_dir(own, recursive=True)
+                unfinished = f"{own}/.{uuid.uuid4().hex}.tmp"
+                with target.open_output_stream(unfinished) as out:
+                    out.write(header)
+                    for name in row["names"]:
+                        with source.open_input_stream(f"{source_at}/{group}/{name}") as part:
+                            while data := part.read(1 << 20):
+                                out.write(data)
+                target.move(unfinished, f"{own}/{group.partition('=')[2]}.csv")
+                yield pa.RecordBatch.from_pydict({"file": [group]})
+    return join

@@ -58,7 +58,14 @@ _WORKBOOK_RELS = (
     '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
     '</Relationships>')
 
-_ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+# Characters that XML cannot hold or changes are written as ``_xHHHH_``, and
+# so is the first character of a text that looks like such an escape.
+_TO_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+
+
+def _unescaped(text: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
 
 
 def _column_letter(index: int) -> str:
@@ -82,7 +89,7 @@ def _cell(ref: str, value) -> str:
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f").rstrip("0").rstrip(".")
     elif isinstance(value, _dt.date):
         value = value.isoformat()
-    text = escape(_ILLEGAL_XML.sub("", str(value)))
+    text = escape(_TO_ESCAPE.sub(lambda m: f"_x{ord(m[0]):04X}_", str(value)))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
@@ -108,7 +115,7 @@ def encode_workbook(columns: list[str], rows) -> bytes:
     return buf.getvalue()
 
 
-def _filesystem(path: str):
+def file_system(path: str):
     from pyarrow import fs
     if "://" not in path:
         path = "file://" + (path[len("file:"):] if path.startswith("file:") else path)
@@ -116,7 +123,7 @@ def _filesystem(path: str):
 
 
 def _put(path: str, data: bytes) -> None:
-    filesystem, target = _filesystem(path)
+    filesystem, target = file_system(path)
     parent = target.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     temp = f"{parent}/.{uuid.uuid4().hex}.tmp"
@@ -200,7 +207,7 @@ def decode_workbook(data: bytes) -> list[list]:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
             for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_NS}si"):
-                shared.append("".join(t.text or "" for t in si.iter(f"{_NS}t")))
+                shared.append(_unescaped("".join(t.text or "" for t in si.iter(f"{_NS}t"))))
         sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
     rows = []
     for row in sheet.iter(f"{_NS}row"):
@@ -211,7 +218,7 @@ def decode_workbook(data: bytes) -> list[list]:
             kind = c.get("t")
             v = c.find(f"{_NS}v")
             if kind == "inlineStr":
-                value = "".join(t.text or "" for t in c.iter(f"{_NS}t"))
+                value = _unescaped("".join(t.text or "" for t in c.iter(f"{_NS}t")))
             elif v is None or v.text is None:
                 value = None
             elif kind == "s":
