@@ -369,11 +369,6 @@ def commission_ledger(trades: DataFrame, orders: DataFrame, details: DataFrame,
             .unionByName(posted.withColumn("amount", F.col("amount").cast(money))))
 
 
-def cash_flow_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The cash-flow feed over the channels whose tables the folder holds."""
-    return cash_flow_ledger(read_table(spark, folder, "store_local_trade"))
-
-
 def shop_list_report(shops: DataFrame, info: DataFrame, item_types: DataFrame,
                      area: DataFrame, channels: dict[str, DataFrame],
                      agents: DataFrame, bee_agents: DataFrame, items: DataFrame,
