@@ -250,7 +250,7 @@ def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(read_table(spark, folder, "pages"), target).agg(F.sum("records")).collect()
 
     def page(column: str):
-        return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
+        return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     return read_archives(spark, target).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "target_uri")
