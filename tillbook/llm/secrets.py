@@ -24,7 +24,7 @@ STRONG = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 WEAK = (
-    ("key_part", r"(?<![A-Za-z0-9/+=])(?=[A-Za-z0-9/+]*[A-Z])(?=[A-Za-z0-9/+]*[a-z])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])", 0, 40),
+    ("key_part", r"(?<![A-Za-z0-9/+])(?=[A-Za-z0-9/+]*[A-Z])(?=[A-Za-z0-9/+]*[a-z])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])", 0, 40),
     ("endpoint", r"(?:https?|s3|ftps?|postgres|mysql|mongodb)://[^\s\"'<>]+", 0, 8),
 )
 KINDS = [k for k, *_ in STRONG + WEAK]
