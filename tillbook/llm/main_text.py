@@ -18,17 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.llm.min_cut import min_cut_labels
 from tillbook.sources.tables import read_table
 
+_REST = r"(?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)"
+# Of the elements removed with all they hold, only svg can close itself.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*))>"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|object)(?=[\s/>])"
+    rf"(?!(?<=svg){_REST}(?<=/)>)[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>{_REST})>"
     r"|</?[a-z][^>]*>|<[!?][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 # Elements that do not break the text around them.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr".split())
+                   "strike strong sub sup svg time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE = frozenset("nav header footer aside form button select menu dialog head title label fieldset".split())
 CONTENT = frozenset("article main".split())
