@@ -78,15 +78,16 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def _linked(found: DataFrame, scope: int) -> DataFrame:
     """Interval join of weak candidates and their complementary parts.  Places
-    are cut into bins as wide as the scope, so that each candidate meets only
-    parts near it; a semi join keeps it once, however many there are."""
+    are cut into bins as wide as the scope, and a candidate stands in every bin
+    that it touches, so that it meets only parts near it; a semi join keeps it
+    once a bin, however many parts there are."""
     both = found.where((F.size("weak") > 0) & (F.size("strong") > 0)).distinct()
     weak = both.select("id", "text", F.explode("weak").alias("span")).select(
         F.col("id").alias("of"), F.col("text").alias("in"), "span",
-        F.floor(F.col("span.start") / scope).alias("bin"))
+        F.explode(F.sequence(F.floor(F.col("span.start") / scope), F.floor(F.col("span.end") / scope))).alias("bin"))
     parts = both.select("id", "text", F.explode("strong").alias("part")).where(
         F.col("part.kind") <= KINDS.index("access")).withColumn("near", F.explode(F.sequence(
-            F.floor((F.col("part.start") - scope) / scope) - 1, F.floor((F.col("part.end") + scope) / scope))))
+            F.floor((F.col("part.start") - scope) / scope), F.floor((F.col("part.end") + scope) / scope))))
     gap = F.greatest(F.col("part.start") - F.col("span.end"), F.col("span.start") - F.col("part.end"))
     kinds = (F.col("part.kind") == KINDS.index("access")) | (F.col("span.kind") == KINDS.index("endpoint"))
     hits = weak.join(parts, F.col("of").eqNullSafe(F.col("id")) & (F.col("in") == F.col("text"))
