@@ -34,7 +34,6 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
                    "strike strong sub sup svg time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE = frozenset("nav header footer aside form button select menu dialog head title label fieldset".split())
-CONTENT = frozenset("article main".split())
 # Words in class, id and role values.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -42,8 +41,14 @@ BOILERPLATE_WORDS = frozenset(
     "notices notification pagination popup promo promotion related respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe toolbar widget".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Elements, and words beside the above in a class, that tell a wrapper around the
+# article (a form for the whole page, "with-sidebar") from what the name says.
+ASIDE = frozenset("aside footer nav".split())
+LAYOUT_WORDS = frozenset("bottom category closed disabled enabled fixed form has header left no open right sticky "
+                         "tag top with without".split())
 
 PLACE = 8.0       # score of a place that marks content, or boilerplate if negative
+OUTSIDE = -2 * PLACE  # score of a place where even an <article> is not the page's own
 LONG_TEXT = 2.0   # score of a text of LONG_WORDS words or more
 LONG_WORDS = 30
 SHORT_TEXT = -0.7  # score of a text without words
@@ -53,18 +58,25 @@ SIBLING = 1.0     # tie between a block and the block before it with the same pa
 
 
 def _place(name: str, rest: str, inherited: float, inside: bool) -> float:
-    """Score of an element's place; without a mark of its own, its parent's."""
-    if name in CONTENT:
+    """Score of an element's place; without a mark of its own, its parent's.
+    ``inside`` tells that it stands within an article."""
+    if name == "main":
         return PLACE
     if name in BOILERPLATE and not (name == "header" and inside):
-        return -PLACE
+        return min(inherited, OUTSIDE if name in ASIDE else -PLACE)
+    if name == "article" and inherited <= OUTSIDE:
+        return inherited
     if "=" in rest and name not in ("html", "body"):
-        words = {w for value in _NAMED.findall(rest) for w in _WORD.findall(value.lower())}
-        if words & BOILERPLATE_WORDS:
-            return -PLACE
-        if words & CONTENT_WORDS and inherited >= 0:
+        marks = [set(_WORD.findall(mark)) for value in _NAMED.findall(rest) for mark in value.lower().split()]
+        outside = any(m & BOILERPLATE_WORDS and not m & LAYOUT_WORDS for m in marks)
+        if name == "article":
+            own = not inside and any(m & CONTENT_WORDS and not m & BOILERPLATE_WORDS for m in marks)
+            return OUTSIDE if outside and not own else PLACE
+        if any(m & BOILERPLATE_WORDS for m in marks):
+            return min(inherited, OUTSIDE if outside else -PLACE)
+        if inherited >= 0 and any(m & CONTENT_WORDS for m in marks):
             return PLACE / 2
-    return inherited
+    return PLACE if name == "article" else inherited
 
 
 def _blocks(page: str) -> Iterator[tuple[str, float, float, int]]:
