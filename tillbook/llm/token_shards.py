@@ -8,9 +8,9 @@ So a reader that goes through the shards from the first byte to the last sees
 the corpus in a random order that depends only on the key, and can resume at
 any slot, since all records are equally long.
 
-The range of the permutation follows from the largest document id and text
-length.  Places are therefore known before any text is tokenized, and each
-text is tokenized once and moved once.
+Each row has a number of its own, a hash of its id, its text and its count
+among equal rows.  Places are therefore known before any text is tokenized, do
+not depend on how the rows are dealt over tasks, and keep copies apart.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from tillbook.sources.tables import read_table
 SEQUENCE_TOKENS = 256
 SHARD_BYTES = 16 << 20
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+COPIES = 1000   # of one row that a task writes in a row, at most
 END_OF_TEXT = 50256   # ends every document and fills its last sequence
 # How texts are split before byte pairs are merged, as the vocabulary expects.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,9 +68,11 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out
 
 
-def _sequences(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, low: int, ids: int, parts: int,
-               shards: int, key: int) -> Iterator[pa.RecordBatch]:
+def _sequences(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, parts: int, shards: int,
+               key: int) -> Iterator[pa.RecordBatch]:
     encoding = _encoding(vocabulary)
+    numbers = (1 << 62) // parts
+    size = numbers * parts
     for batch in batches:
         for part in text_slices(batch, "text"):
             tokens, counts = array.array("H"), []
@@ -82,16 +85,32 @@ def _sequences(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int,
             held = -(-np.array(counts) // length)
             row = np.repeat(np.arange(len(held)), held)
             number = np.arange(len(row)) - np.repeat(np.cumsum(held) - held, held)
-            doc = part.column("doc_id").fill_null(low).to_numpy()[row]
-            place = permuted((doc - low) * parts + number, ids * parts, key)
+            own = part.column("number").to_numpy()[row] % numbers
+            place = permuted(own * parts + number, size, key)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id").take(pa.array(row)), "part": pa.array(number, pa.int32()),
                 "n_tokens": pa.array(np.minimum(np.array(counts)[row] - number * length, length), pa.int32()),
                 "place": pa.array(place.astype(np.int64)),
-                "shard": pa.array((place.astype(float) * (shards / (ids * parts))).astype(np.int32)),
+                "shard": pa.array(np.minimum(place.astype(float) * (shards / size), shards - 1).astype(np.int32)),
                 "tokens": binary_column(np.frombuffer(tokens, np.uint16), np.arange(len(row) + 1) * length)})
 
 
+def _numbered(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` with a ``number`` for each; none stands more than ``most`` times.
+    Equal rows are counted as one and written out again, many of them
+    by several tasks."""
+    if most <= 1:
+        return rows.select("doc_id", "text", F.xxhash64("doc_id", "text", F.lit(0).cast("long")).alias("number"))
+    rows = rows.groupBy("doc_id", "text").agg(F.count("*").alias("copies")).withColumn("first", F.lit(0).cast("long"))
+    if most > COPIES:
+        runs = F.explode(F.sequence(F.col("first"), F.col("copies") - 1, F.lit(COPIES).cast("long")))
+        many = rows.where(F.col("copies") > COPIES).withColumn("first", runs).repartition("doc_id", "text", "first")
+        rows = rows.where(F.col("copies") <= COPIES).union(many)
+    last = F.least(F.col("copies"), F.col("first") + COPIES) - 1
+    rows = rows.select("doc_id", "text", F.explode(F.sequence("first", last)).alias("copy"))
+    return rows.select("doc_id", "text", F.xxhash64("doc_id", "text", "copy").alias("number"))
+
+
 def shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.bin"
 
@@ -104,20 +123,19 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, length: int = SE
     ``part`` counts the sequences of a document from 0, ``n_tokens`` leaves out
     the filling, ``record`` is the place in the shard.  Slots are dense from 0.
     Null and empty texts give one sequence with the end-of-text token alone.
-    Repeated rows and null ids keep their sequences, in neighbouring slots.
+    Repeated rows and rows with a null id keep their sequences, each at places of its own.
     The index is written to ``folder`` too.  Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    low, high, longest, total, n = rows.select("doc_id", F.octet_length("text").alias("n")).agg(
-        F.min("doc_id"), F.max("doc_id"), F.max("n"), F.sum("n"), F.count("*")).first()
-    ids, low = (high - low + 1 if high is not None else 1), low or 0
+    equal = rows.groupBy("doc_id", F.xxhash64("text").alias("hash")).agg(
+        F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("longest"),
+        F.sum(F.octet_length("text")).alias("total"))
+    most, longest, total, n = equal.agg(F.max("copies"), F.max("longest"), F.sum("total"), F.sum("copies")).first()
     parts = ((longest or 0) + 1) // length + 1   # a token has a byte at least
-    if ids * parts >= 1 << 62:
-        raise ValueError("document ids are too far apart to be numbered")
     # about two bytes of text to a token of two bytes
-    shards = max(1, -(-((total or 0) + n * length) // shard_bytes))
-    made = rows.mapInArrow(
-        lambda b: _sequences(b, vocabulary, length, low, ids, parts, shards, key),
+    shards = max(1, -(-((total or 0) + (n or 0) * length) // shard_bytes))
+    made = _numbered(rows, most or 0).mapInArrow(
+        lambda b: _sequences(b, vocabulary, length, parts, shards, key),
         "doc_id long, part int, n_tokens int, place long, shard int, tokens binary")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
