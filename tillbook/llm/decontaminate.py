@@ -26,27 +26,34 @@ from tillbook.sinks.tables import write_version
 from tillbook.sources.tables import read_table
 
 MASKS = ("11011011", "11101011", "1101100011", "1110010111")
+# For items of just as many words, which a document holds whole: from five words
+# on, one may be replaced.
+SHORT_MASKS = ("1", "11", "111", "1111", "01111", "10111", "11011", "11101", "11110", "001111", "110011", "111100",
+               "0011111", "1100111", "1111001", "1111100")
 OVERLAP_WORDS = 12   # words in an overlap, at least; all words of a shorter item
 OVERLAP_PERCENT = 80  # of them equal, at least
 AROUND = 32          # words kept on either side of a hit
 BITMAP_BITS = 27
 _STEP = np.uint64(0xA24BAED4963EE407)
 
-# Letters, digits and everything beyond ASCII belong to words here.
+# Characters of scripts without spaces between words are words of their own; of
+# the others beyond ASCII, only letters, marks and digits belong to words.
+_APART = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+          r"|[^\x00-\x7F\p{L}\p{M}\p{N}]")
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(pc.utf8_lower(texts), _LETTERS)
+    return word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), _APART, r" \1 "), _LETTERS)
 
 
-def _seeds(words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _seeds(words: np.ndarray, rows: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions and hashes of each mask at every window within a row."""
     end = np.repeat(rows[1:], np.diff(rows))
-    for number, mask in enumerate(MASKS, 1):
+    for mask in masks:
         picked = [k for k, c in enumerate(mask) if c == "1"]
-        total = np.full(max(len(words) - len(mask) + 1, 0), number, np.uint64)
+        total = np.full(max(len(words) - len(mask) + 1, 0), int("1" + mask, 2), np.uint64)
         for k, step in zip(picked, powers(len(picked) + 1, _STEP)[1:]):
             total += words[k:k + len(total)] * step
         at = np.flatnonzero(np.arange(len(total)) + len(mask) <= end[:len(total)])
@@ -58,10 +65,14 @@ def _index_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch, "text"):
             words, rows = _words(part.column("text"))
             ids, texts = part.column("item_id"), [words[a:b].tobytes() for a, b in zip(rows, rows[1:])]
-            for at, hashes in _seeds(words, rows):
+            masks = MASKS + SHORT_MASKS
+            for mask, (at, hashes) in zip(masks, _seeds(words, rows, masks)):
                 row = np.searchsorted(rows, at, side="right") - 1
+                if mask in SHORT_MASKS:
+                    whole = np.diff(rows)[row] == len(mask)
+                    at, hashes, row = at[whole], hashes[whole], row[whole]
                 yield pa.RecordBatch.from_pydict({
-                    "seed": pa.array(hashes.view(np.int64)), "item_id": ids.take(pa.array(row)),
+                    "mask": pa.array([mask] * len(at), pa.string()), "seed": pa.array(hashes.view(np.int64)), "item_id": ids.take(pa.array(row)),
                     "item_at": pa.array(at - rows[row]), "item": pa.array([texts[r] for r in row], pa.binary())})
 
 
@@ -75,13 +86,14 @@ def _bitmap(index: DataFrame) -> np.ndarray:
     return out
 
 
-def _likely_hits(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _likely_hits(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray,
+                 masks: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     """Stretches of documents around positions whose seed may be a benchmark's."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             words, rows = _words(part.column("text"))
             found = []
-            for at, hashes in _seeds(words, rows):
+            for at, hashes in _seeds(words, rows, masks):
                 place = hashes >> np.uint64(64 - BITMAP_BITS)
                 hit = (bitmap[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & 1 == 1
                 found.append((at[hit], hashes[hit]))
@@ -135,14 +147,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = OVERLAP_WORDS
     ``docs`` has ``(doc_id, text)``, ``benchmark`` ``(item_id, text)``.  An
     overlap has at least ``least`` words, or all of a shorter item's, and
     ``percent`` % of them are equal at equal places.  Case and punctuation do
-    not count.  Items of fewer words than the shortest mask, and null and
-    empty texts, overlap with nothing.  Rows of one id count as one document.
+    not count.  In scripts without spaces, such as Chinese or Thai, each
+    character is a word.  Null and empty texts overlap with nothing.  Rows of one id count as one document.
     """
     index = write_version(benchmark.select("item_id", "text").mapInArrow(
-        _index_items, "seed long, item_id long, item_at long, item binary"), "benchmark_seeds")
+        _index_items, "mask string, seed long, item_id long, item_at long, item binary"), "benchmark_seeds")
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(index))
+    short = index.where(F.col("mask").isin(*SHORT_MASKS)).select("mask").distinct().collect()
+    masks = MASKS + tuple(row["mask"] for row in short)
     near = docs.select("doc_id", "text").mapInArrow(
-        lambda b: _likely_hits(b, bitmap.value),
+        lambda b: _likely_hits(b, bitmap.value, masks),
         "doc_id long, words binary, seeds array<long>, places array<int>")
     near = write_version(near.withColumn("near", F.xxhash64("doc_id", "words")), "benchmark_hits")
     hits = near.select("near", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select(
