@@ -25,7 +25,8 @@ from tillbook.llm.words import mix, powers, word_hashes
 from tillbook.sinks.tables import write_version
 from tillbook.sources.tables import read_table
 
-MASKS = ("11011011", "11101011", "1101100011", "1110010111")
+# Together they hit 8 to 12 words however the replaced ones, at most a fifth, lie.
+MASKS = ("11011011", "11101011", "1101100011", "1110010111", "111111", "1110111", "110100111")
 # For items of just as many words, which a document holds whole: from five words
 # on, one may be replaced.
 SHORT_MASKS = ("1", "11", "111", "1111", "01111", "10111", "11011", "11101", "11110", "001111", "110011", "111100",
