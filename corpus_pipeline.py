@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontaminate import find_leaks
@@ -28,21 +28,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return score_toxicity(docs, model).where(F.col("toxicity") < CUTOFF).select(*docs.columns)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """Tells rows apart that have no id, or one id for different texts."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of the smallest id in each group of near-duplicates.  Of
-    repeated rows one stays; rows without an id all stay."""
-    copies = write_version(shingle_components(docs), "near_duplicates").where(
-        "doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    if kept.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id is null"))
+    """The document of the smallest id in each group of near-duplicates; one
+    without an id only if none has any.  Of repeated rows one stays."""
+    groups = write_version(shingle_components(docs.select(_row_key(docs).alias("row"), "text"), "row"), "near_duplicates")
+    ids = docs.select(_row_key(docs).alias("row"), "doc_id").distinct()
+    kept = write_version(groups.select("row", "component_id").distinct().join(ids, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+        .select("first.row"), "kept_rows")
+    repeated = not docs.groupBy(_row_key(docs)).count().where("count > 1").isEmpty()
+    docs = docs.join(kept, _row_key(docs) == kept["row"], "left_semi")
+    return docs.dropDuplicates(["doc_id", "text"]) if repeated else docs
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(write_version(leaks, "benchmark_leaks"), "doc_id", "left_anti").select(*docs.columns)
+    leaks = find_leaks(docs.select(_row_key(docs).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    leaks = write_version(leaks.select(F.col("doc_id").alias("row")).distinct(), "benchmark_leaks")
+    return docs.join(leaks, _row_key(docs) == leaks["row"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
