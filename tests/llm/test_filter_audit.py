@@ -65,7 +65,7 @@ def test_matrix_round_trip(spark):
     import numpy as np
     matrix, dictionary = term_matrix(spark.createDataFrame(DOCS, DOC_COLUMNS).repartition(3))
     word = {r.term: r.word for r in dictionary.collect()}
-    assert sorted(word) == list(range(len(word))) and len(set(word.values())) == len(word)
+    assert len(set(word.values())) == len(word) == dictionary.count()
     got = []
     for shard in matrix.collect():
         starts, counts = (np.frombuffer(x, np.int32) for x in (shard.starts, shard.counts))

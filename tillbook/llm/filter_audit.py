@@ -8,9 +8,8 @@ Filters (a document fails if ...):
 - D: it holds one of ``#$%&*|``,
 - E: a document of a smaller id has the same text.
 
-The words of all documents form one dictionary of numbers from 0.  The
-matrix of word counts is stored in compressed sparse rows, one shard for a few
-megabytes of text.  A row's sum is the document's number of words, and its
+The words of all documents form one dictionary of numbers.  The matrix of word
+counts is held in compressed sparse rows, one shard for some megabytes of text.  A row's sum is the document's number of words, and its
 nonzero entries are the distinct ones.  Each document then has a mask of the
 filters it fails, and since only the numbers of documents by mask matter, every
 order of the filters is worked out from those.
@@ -37,8 +36,10 @@ MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITALS_PERCENT = 5
 SYMBOLS = "[#$%&*|]"
-SHARD_BYTES = 4 << 20   # text in one shard of the matrix; a longer text is a shard of its own
-BUCKETS = 1024          # in which dictionary numbers are dealt out
+SHARD_BYTES = 16 << 20  # text in one shard of the matrix; a longer text is a shard of its own
+BUCKETS = 4096          # of the dictionary, each numbered by one task
+
+_TERM_BITS = 36         # of a word's number, beside its place in a shard's own dictionary
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -94,26 +95,24 @@ def term_matrix(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Dat
     fields = "starts binary, columns binary, counts binary"
     local = write_version(rows.mapInArrow(
         _count_words, f"shard long, docs array<{of_docs}>, {fields}, words array<string>"), "term_counts")
-    used = local.select("shard", F.posexplode("words").alias("at", "word"))
-    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")
-    words = used.select("word", bucket).distinct()
-    numbered = write_version(words.withColumn(
-        "place", F.row_number().over(Window.partitionBy("bucket").orderBy("word")) - 1), "dictionary")
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = numbered.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    dictionary = numbered.join(starts, "bucket").select("word", (F.col("first") + F.col("place")).alias("term"))
-    terms = used.join(dictionary, "word").groupBy("shard").agg(
-        F.array_sort(F.collect_list(F.struct("at", "term"))).alias("terms"))
+    # a word's number is its rank within a bucket of words, counted in steps of the number of buckets
+    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
+    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word"))
+    used = (local.select("shard", F.posexplode("words").alias("at", "word")).withColumn("bucket", bucket)
+            .withColumn("term", F.col("bucket") + BUCKETS * (rank - 1).cast("long")))
+    dictionary = used.select("word", "term").distinct()
+    by_place = F.sort_array(F.collect_list(F.shiftleft(F.col("at").cast("long"), _TERM_BITS).bitwiseOR(F.col("term"))))
+    terms = used.groupBy("shard").agg(by_place.alias("terms"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 part = batch.slice(i, 1)
-                terms = part.column("terms").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                terms = part.column("terms").flatten().to_numpy() & ((1 << _TERM_BITS) - 1)
                 columns = terms[np.frombuffer(part.column("columns")[0].as_py(), np.int32)]
                 yield part.drop_columns(["terms", "columns"]).append_column("columns", pa.array([columns.tobytes()]))
 
-    matrix = local.drop("words").join(terms.select("shard", F.col("terms.term").alias("terms")), "shard", "left").mapInArrow(
+    matrix = local.drop("words").join(terms, "shard", "left").mapInArrow(
         encode, f"shard long, docs array<{of_docs}>, starts binary, counts binary, columns binary")
     return matrix, dictionary
 
