@@ -36,7 +36,7 @@ MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITALS_PERCENT = 5
 SYMBOLS = "[#$%&*|]"
-SHARD_BYTES = 16 << 20  # text in one shard of the matrix; a longer text is a shard of its own
+SHARD_BYTES = 6 << 20   # text in one shard of the matrix; a longer text is a shard of its own
 BUCKETS = 4096          # of the dictionary, each numbered by one task
 
 _TERM_BITS = 36         # of a word's number, beside its place in a shard's own dictionary
@@ -53,8 +53,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[1:-1] = space[1:] != space[:-1]
     cut[rows] = True
     cuts = np.flatnonzero(cut)
-    pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1,
-                                   [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
+    pieces = pa.Array.from_buffers(pa.string(), len(cuts) - 1,
+                                   [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
     word = ~space[cuts[:-1]]
     return pieces.filter(pa.array(word)), np.concatenate([[0], np.cumsum(word)])[np.searchsorted(cuts, rows)]
 
@@ -67,8 +67,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, rows = _words(part.column("text"))
             coded = words.dictionary_encode()
             width = max(len(coded.dictionary), 1)
-            row = np.repeat(np.arange(part.num_rows), np.diff(rows))
-            cells, counts = np.unique(row * width + coded.indices.to_numpy(), return_counts=True)
+            cells = np.repeat(np.arange(part.num_rows) * width, np.diff(rows)) + coded.indices.to_numpy()
+            cells, counts = np.unique(cells, return_counts=True)
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int64()),
                 "docs": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc")),
@@ -76,7 +76,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "columns": [(cells % width).astype(np.int32).tobytes()],
                 "counts": [counts.astype(np.int32).tobytes()],
                 "words": pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()),
-                                                  coded.dictionary.cast(pa.string()))})
+                                                  coded.dictionary)})
             shard += 1
 
 
