@@ -68,9 +68,9 @@ def test_matrix_round_trip(spark):
     assert len(set(word.values())) == len(word) == dictionary.count()
     got = []
     for shard in matrix.collect():
-        starts, counts = (np.frombuffer(x, np.int32) for x in (shard.starts, shard.counts))
-        terms = np.frombuffer(shard["columns"], np.int64)
+        starts, counts = (np.frombuffer(x, np.uint8).reshape(4, -1).T.copy().view(np.int32)[:, 0]
+                          for x in (shard.starts, shard.counts))
         for doc, a, b in zip(shard.docs, starts, starts[1:]):
-            got.append((doc.doc_id, doc.source, sorted((word[t], n) for t, n in zip(terms[a:b].tolist(), counts[a:b].tolist()))))
+            got.append((doc.doc_id, doc.source, sorted((word[t], n) for t, n in zip(shard["columns"][a:b], counts[a:b].tolist()))))
     want = [(i, s, sorted(Counter(re.findall(r"[^\x20\x09-\x0D]+", t or "")).items())) for i, s, t in DOCS]
     assert sorted(got, key=str) == sorted(want, key=str)

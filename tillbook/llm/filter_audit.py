@@ -35,14 +35,17 @@ FILTERS = "ABCDE"
 MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITALS_PERCENT = 5
-SYMBOLS = "[#$%&*|]"
-SHARD_BYTES = 6 << 20   # text in one shard of the matrix; a longer text is a shard of its own
+SYMBOLS = b"#$%&*|"
+SHARD_BYTES = 4 << 20  # text in one shard of the matrix; a longer text is a shard of its own
 BUCKETS = 4096          # of the dictionary, each numbered by one task
 
 _TERM_BITS = 36         # of a word's number, beside its place in a shard's own dictionary
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# characters counted beside the words, by the bytes that begin or are one
+_CHARACTERS = {"n_chars": [*range(0x80), *range(0xC0, 0x100)], "n_capitals": range(65, 91), "n_symbols": SYMBOLS}
+_NUMBERS = ", ".join(f"{c} binary" for c in ("starts", "counts", *_CHARACTERS))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -59,6 +62,27 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.filter(pa.array(word)), np.concatenate([[0], np.cumsum(word)])[np.searchsorted(cuts, rows)]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next ones, which compresses well."""
+    return np.ascontiguousarray(values.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpacked(values: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(values.as_py(), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(-1)
+
+
+def _characters(texts: pa.Array) -> dict[str, list[bytes]]:
+    data, rows = utf8_bytes(texts)
+    out = {}
+    for name, kind in _CHARACTERS.items():
+        member = np.zeros(256, bool)
+        member[list(kind)] = True
+        upto = np.concatenate([[0], np.cumsum(member[data], dtype=np.int32)])
+        out[name] = [_packed(np.diff(upto[rows]))]
+    return out
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards of the matrix whose columns are numbered within the shard."""
     shard = TaskContext.get().partitionId() << 32
@@ -72,9 +96,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int64()),
                 "docs": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc")),
-                "starts": [np.searchsorted(cells, np.arange(part.num_rows + 1) * width).astype(np.int32).tobytes()],
-                "columns": [(cells % width).astype(np.int32).tobytes()],
-                "counts": [counts.astype(np.int32).tobytes()],
+                "starts": [_packed(np.searchsorted(cells, np.arange(part.num_rows + 1) * width))],
+                "counts": [_packed(counts)], **_characters(part.column("text")), "columns": [_packed(cells % width)],
                 "words": pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()),
                                                   coded.dictionary)})
             shard += 1
@@ -84,17 +107,16 @@ def term_matrix(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Dat
     """The document-term matrix of ``docs`` and its dictionary ``(word, term)``.
 
     A row of the matrix is a shard: ``docs`` holds the other columns of its
-    documents, ``starts``, ``columns`` and ``counts`` its compressed sparse
-    rows as 32-bit numbers (terms as 64-bit ones).  Words are runs of
+    documents, ``starts``, ``counts`` and ``columns`` its compressed sparse
+    rows, ``columns`` as the dictionary's numbers.  Words are runs of
     characters other than white space, in their own case.  Null texts have
     none, and repeated rows stay.
     """
     doc = F.struct(*[c for c in docs.columns if c != text_col])
     rows = docs.select(doc.alias("doc"), F.col(text_col).alias("text"))
     of_docs = rows.schema["doc"].dataType.simpleString()
-    fields = "starts binary, columns binary, counts binary"
     local = write_version(rows.mapInArrow(
-        _count_words, f"shard long, docs array<{of_docs}>, {fields}, words array<string>"), "term_counts")
+        _count_words, f"shard long, docs array<{of_docs}>, {_NUMBERS}, columns binary, words array<string>"), "term_counts")
     # a word's number is its rank within a bucket of words, counted in steps of the number of buckets
     bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word"))
@@ -109,30 +131,32 @@ def term_matrix(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Dat
             for i in range(batch.num_rows):
                 part = batch.slice(i, 1)
                 terms = part.column("terms").flatten().to_numpy() & ((1 << _TERM_BITS) - 1)
-                columns = terms[np.frombuffer(part.column("columns")[0].as_py(), np.int32)]
-                yield part.drop_columns(["terms", "columns"]).append_column("columns", pa.array([columns.tobytes()]))
+                columns = terms[_unpacked(part.column("columns")[0])]
+                yield part.drop_columns(["terms", "columns"]).append_column(
+                    "columns", pa.ListArray.from_arrays(pa.array([0, len(columns)], pa.int32()), columns))
 
     matrix = local.drop("words").join(terms, "shard", "left").mapInArrow(
-        encode, f"shard long, docs array<{of_docs}>, starts binary, counts binary, columns binary")
+        encode, f"shard long, docs array<{of_docs}>, {_NUMBERS}, columns array<long>")
     return matrix, dictionary
 
 
-def word_totals(matrix: DataFrame) -> DataFrame:
-    """The documents of a matrix with ``n_words`` and ``n_distinct``: sums and
-    nonzero entries of its rows."""
+def text_totals(matrix: DataFrame) -> DataFrame:
+    """The documents of a matrix with ``n_words`` and ``n_distinct``, the sums
+    and numbers of nonzero entries of its rows, and their counted characters."""
+    names = ["n_words", "n_distinct", *_CHARACTERS]
+
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 part = batch.slice(i, 1)
-                starts = np.frombuffer(part.column("starts")[0].as_py(), np.int32)
-                counts = np.frombuffer(part.column("counts")[0].as_py(), np.int32)
+                starts, counts, *characters = (_unpacked(part.column(c)[0]) for c in ("starts", "counts", *_CHARACTERS))
                 upto = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+                totals = [np.diff(upto[starts]), np.diff(starts), *characters]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("docs").flatten(), pa.array(np.diff(upto[starts])), pa.array(np.diff(starts).astype(np.int64))],
-                    ["doc", "n_words", "n_distinct"])
+                    [part.column("docs").flatten(), *[pa.array(t.astype(np.int64)) for t in totals]], ["doc", *names])
 
     of_docs = matrix.schema["docs"].dataType.elementType.simpleString()
-    return matrix.mapInArrow(total, f"doc {of_docs}, n_words long, n_distinct long").select("doc.*", "n_words", "n_distinct")
+    return matrix.mapInArrow(total, f"doc {of_docs}, " + ", ".join(f"{c} long" for c in names)).select("doc.*", *names)
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:
@@ -143,17 +167,16 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     a smaller id; a row without an id never fails filter E.
     """
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
     rows = docs.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.md5(text)).alias("digest"), text.alias("text"),
-        (100 * capitals > MAX_CAPITALS_PERCENT * F.length(text)).alias("c"), text.rlike(SYMBOLS).alias("d"))
-    totals = write_version(word_totals(term_matrix(rows)[0]), "word_totals")
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.md5(text)).alias("digest"), text.alias("text"))
+    totals = write_version(text_totals(term_matrix(rows)[0]), "text_totals")
     # joined by text and id, so that many copies of a text do not meet in one task
     first = totals.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     fails = [F.col("n_words") < MIN_WORDS, 100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words"),
-             F.col("c"), F.col("d"), F.col("first").isNull() & F.col("doc_id").isNotNull()]
+             100 * F.col("n_capitals") > MAX_CAPITALS_PERCENT * F.col("n_chars"), F.col("n_symbols") > 0,
+             F.col("first").isNull() & F.col("doc_id").isNotNull()]
     return totals.join(first, ["digest", "doc_id"], "left").select(
-        "doc_id", "part", sum(f.cast("int") * 2 ** k for k, f in enumerate(fails)).alias("mask"))
+        "doc_id", "part", sum(f.cast("int") * (1 << k) for k, f in enumerate(fails)).alias("mask"))
 
 
 def filter_orders(failed: DataFrame, labels: DataFrame) -> DataFrame:
