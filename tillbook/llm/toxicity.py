@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import text_slices
+from tillbook.sinks.tables import write_version
 from tillbook.sources.tables import read_table
 
 TRAIN_ROWS = 20_000     # labelled rows to fit on, at most
+TRAIN_FEATURES = 8_000_000  # features of all those rows together that the driver fits on, about
+BLOCK_CHARS = 1 << 18   # characters whose n-grams are held at once
 ORDERS = (3, 4, 5, 6)   # lengths of the n-grams
 TABLE_BITS = 21
 CHUNK_BITS = 15         # features counted by one task
@@ -51,10 +54,18 @@ def _held(texts: pa.Array, place: np.ndarray | None = None) -> tuple[np.ndarray,
     chars = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
     chars = np.where(chars <= 32, np.uint32(32), chars)
     row_of = np.repeat(np.arange(len(lowered), dtype=np.int64), lengths)
-    total, power, found = np.zeros(len(chars), np.uint32), 1, []
-    for n in range(1, max(ORDERS) + 1):
-        if len(chars) < n:
-            break
+    found = []
+    for at in range(0, len(chars), BLOCK_CHARS):
+        until = at + BLOCK_CHARS + max(ORDERS) - 1
+        found.append(np.unique(np.concatenate([np.zeros(0, np.int64), *_ngrams(chars[at:until], row_of[at:until], place)])))
+    pairs = found[0] if len(found) == 1 else np.unique(np.concatenate([np.zeros(0, np.int64), *found]))
+    return pairs >> TABLE_BITS, pairs & ((1 << TABLE_BITS) - 1)
+
+
+def _ngrams(chars: np.ndarray, row_of: np.ndarray, place: np.ndarray | None) -> Iterator[np.ndarray]:
+    """Pairs of row and feature, as one number, for each length of n-grams."""
+    total, power = np.zeros(len(chars), np.uint32), 1
+    for n in range(1, min(max(ORDERS), len(chars)) + 1):
         total = total[:len(chars) - n + 1] + chars[n - 1:] * np.uint32(power)
         power = power * _BASE & 0xFFFFFFFF
         if n not in ORDERS:
@@ -66,14 +77,13 @@ def _held(texts: pa.Array, place: np.ndarray | None = None) -> tuple[np.ndarray,
             feature = place[feature]
             whole &= feature > 0
         at = np.flatnonzero(whole)
-        found.append(row_of[at] << TABLE_BITS | feature[at])
-    pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-    return pairs >> TABLE_BITS, pairs & ((1 << TABLE_BITS) - 1)
+        yield row_of[at] << TABLE_BITS | feature[at]
 
 
-def fit_toxicity(labelled: DataFrame, train_rows: int = TRAIN_ROWS, features: int = FEATURES) -> ToxicityModel:
-    """Fit on rows of ``(text, toxic)``, of which the caller bounds the number
-    to about ``train_rows``.  Rows without a label are ignored.  Without rows
+def fit_toxicity(labelled: DataFrame, features: int = FEATURES) -> ToxicityModel:
+    """Fit on rows of ``(text, toxic)``, whose number the caller bounds (see
+    ``training_rows``).  If they hold more than ``TRAIN_FEATURES`` features
+    together, as very long texts do, an even part of them is weighed.  Rows without a label are ignored.  Without rows
     of both classes the model gives every text the share of toxic rows."""
     rows = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     counts = rows.mapInArrow(_count_features, "chunk int, toxic binary, clean binary, n_toxic long, n_clean long")
@@ -90,13 +100,17 @@ def fit_toxicity(labelled: DataFrame, train_rows: int = TRAIN_ROWS, features: in
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", BLOCK_CHARS):
                 at, feature = _held(part.column("text"), place)
                 cuts = np.searchsorted(at, np.arange(part.num_rows + 1))
                 yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.ListArray.from_arrays(
                     pa.array(cuts, pa.int32()), pa.array(feature, pa.int32()))], ["toxic", "features"])
 
-    sample = rows.mapInArrow(held, "toxic int, features array<int>").toArrow().combine_chunks()
+    sample = write_version(rows.mapInArrow(held, "toxic int, features array<int>"), "toxicity_sample")
+    share = TRAIN_FEATURES / max(sample.agg(F.sum(F.size("features"))).first()[0] or 0, 1)
+    if share < 1:
+        sample = sample.where(F.pmod(F.xxhash64("features"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = sample.toArrow().combine_chunks()
     lists = pa.concat_arrays(sample["features"].chunks)
     at = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
     weights, bias = _logistic(at, lists.flatten().to_numpy(), ratio, sample["toxic"].to_numpy() == 1)
@@ -107,7 +121,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """How many toxic and other texts of a task hold each feature."""
     counts, rows = np.zeros((2, 1 << TABLE_BITS), np.int32), [0, 0]
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", BLOCK_CHARS):
             at, feature = _held(part.column("text"))
             toxic = part.column("toxic").to_numpy() == 1
             for k in (0, 1):
@@ -182,7 +196,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text_col):
+            for part in text_slices(batch, text_col, BLOCK_CHARS):
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(sent.value.scores(part.column(text_col)))], [*columns, "toxicity"])
 
