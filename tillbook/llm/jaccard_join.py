@@ -10,6 +10,8 @@ each document's component.
    such a shingle form a block.
 3. In each block an R-tree over group counts (``count_tree``) rules out pairs
    whose overlap cannot suffice.  What is left connects candidate clusters.
+   Longer sets have more groups, so that the bound holds for them as well, and
+   meet only sets of a similar size.
 4. Within each cluster the R-tree picks pairs again and the shingle sets
    themselves decide.  Large blocks and clusters are cut into chunks, and
    every pair of chunks is a task of its own, so no link is lost and no task
@@ -32,7 +34,8 @@ from tillbook.llm.words import mix, shingle_hashes, word_hashes
 from tillbook.sinks.tables import write_version
 from tillbook.sources.tables import read_table
 
-GROUPS = 128
+GROUP_BITS = 7              # 128 groups for short sets
+GROUP_SHINGLES = 8          # shingles in a group of longer sets, at most
 SHINGLE_WORDS = 5
 FREQUENT_SHARE = 1 / 2000   # of the documents that hold a shingle, from which on it sorts last
 BLOCK_CLASSES = 4096        # classes in one chunk of a block
@@ -55,9 +58,9 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts, size))
     features = write_version(texts.mapInArrow(
         lambda b: _features(b, size, percent, frequent.value),
-        "id long, n int, class long, counts binary, first array<long>"), "shingle_sets")
+        "id long, n int, class long, levels array<int>, counts binary, first array<long>"), "shingle_sets")
     classes = features.where("n > 0").groupBy("class").agg(
-        F.min("id").alias("id"), F.min("n").alias("n"))
+        F.min("id").alias("id"), F.min("n").alias("n"), F.first("levels").alias("levels"))
     clusters = connected_components(_candidates(features, percent))
     links = _verified(texts, clusters, classes, size, percent)
     components = connected_components(links)
@@ -123,16 +126,28 @@ def _class_of(shingles: np.ndarray) -> int:
     return int(value.view(np.int64)[0])
 
 
-def _group_counts(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
+def _levels(n: int, percent: int) -> list[int]:
+    """The level of a set, which is the binary logarithm of its number of
+    groups, and the next lower one if a set there can be similar enough."""
+    level = max(GROUP_BITS, (-(-n // GROUP_SHINGLES) - 1).bit_length())
+    smaller = level > GROUP_BITS and percent * n <= 100 * (GROUP_SHINGLES << (level - 1))
+    return [level, level - 1] if smaller else [level]
 
 
-def _packed(counts: np.ndarray) -> bytes:
+def _group_counts(shingles: np.ndarray, level: int) -> bytes:
+    """Counts of the shingles by their leading bits."""
+    counts = np.bincount((shingles >> np.uint64(64 - level)).astype(np.int64), minlength=1 << level)
     return counts.astype(np.uint8 if counts.max(initial=0) < 256 else np.uint32).tobytes()
 
 
-def _unpacked(rows: list[bytes]) -> np.ndarray:
-    return np.stack([np.frombuffer(r, np.uint8 if len(r) == GROUPS else np.uint32) for r in rows]).astype(np.int64)
+def _points(rows: list[bytes], guest: np.ndarray, level: int) -> np.ndarray:
+    """Group counts at one level; guests come from the next higher one."""
+    out = np.empty((len(rows), 1 << level), np.int32)
+    for i, row in enumerate(rows):
+        groups = 1 << (level + int(guest[i]))
+        counts = np.frombuffer(row, np.uint8 if len(row) == groups else np.uint32)
+        out[i] = counts.reshape(-1, 2).sum(1, dtype=np.int32) if guest[i] else counts
+    return out
 
 
 def _features(batches: Iterator[pa.RecordBatch], size: int, percent: int,
@@ -141,21 +156,22 @@ def _features(batches: Iterator[pa.RecordBatch], size: int, percent: int,
     Copies after the first in a task pass on no shingles."""
     seen: set[int] = set()
     schema = pa.schema([("id", pa.int64()), ("n", pa.int32()), ("class", pa.int64()),
-                        ("counts", pa.binary()), ("first", pa.list_(pa.int64()))])
+                        ("levels", pa.list_(pa.int32())), ("counts", pa.binary()), ("first", pa.list_(pa.int64()))])
     for batch in batches:
         for part in text_slices(batch, "text"):
-            n, classes, counts, first = [], [], [], []
+            n, classes, levels, counts, first = [], [], [], [], []
             for shingles in _row_sets(part, size):
                 n.append(len(shingles))
                 if not len(shingles):
-                    classes.append(None), counts.append(None), first.append(None)
+                    classes.append(None), levels.append(None), counts.append(None), first.append(None)
                     continue
                 classes.append(_class_of(shingles))
+                levels.append(_levels(len(shingles), percent))
                 if classes[-1] in seen:
                     counts.append(None), first.append(None)
                     continue
                 seen.add(classes[-1])
-                counts.append(_packed(_group_counts(shingles)))
+                counts.append(_group_counts(shingles, levels[-1][0]))
                 take = len(shingles) - -(-percent * len(shingles) // 100) + 1
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
@@ -164,7 +180,7 @@ def _features(batches: Iterator[pa.RecordBatch], size: int, percent: int,
                 first.append(shingles[:take].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(n, pa.int32()), pa.array(classes, pa.int64()),
-                 pa.array(counts, pa.binary()), pa.array(first, pa.list_(pa.int64()))], schema=schema)
+                 pa.array(levels, pa.list_(pa.int32())), pa.array(counts, pa.binary()), pa.array(first, pa.list_(pa.int64()))], schema=schema)
 
 
 def _candidates(features: DataFrame, percent: int) -> DataFrame:
@@ -178,25 +194,38 @@ def _candidates(features: DataFrame, percent: int) -> DataFrame:
     # blocks of the same classes are one block
     blocks = shared.select(F.xxhash64("low", "high", "held", "all").alias("block"), "class",
                            F.ceil(F.col("held") / BLOCK_CLASSES).cast("int").alias("k")).distinct()
-    counts = features.where("counts is not null").groupBy("class").agg(F.first("counts").alias("counts"))
-    tasks = _chunk_pairs(blocks, "block").join(counts, "class")
+    counts = features.where("counts is not null").groupBy("class").agg(
+        F.first("levels").alias("levels"), F.first("counts").alias("counts"))
+    tasks = _at_levels(_chunk_pairs(blocks).join(counts, "class"))
     return _by_task(tasks, "block").mapInArrow(
-        lambda b: _link(b, ["block", "a", "b"], percent, exact=False), "src long, dst long")
+        lambda b: _link(b, "block", percent, exact=False), "src long, dst long")
 
 
 def _verified(texts: DataFrame, clusters: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges between classes whose sets are similar enough."""
-    members = clusters.select(F.col("node").alias("class"), "component").join(classes, "class")
-    weights = members.groupBy("component").agg(
+    members = _at_levels(clusters.select(F.col("node").alias("class"), "component").join(classes, "class"))
+    weights = members.groupBy("component", "level").agg(
         F.ceil(F.sum("n") / CLUSTER_SHINGLES).cast("int").alias("k"))
-    members = members.join(weights, "component").select("id", "class", "component", "k")
+    # a set without a partner of its own size or near it needs no check
+    several = members.groupBy("component", "level").count().where("count > 1").drop("count")
+    members = (members.join(weights, ["component", "level"]).join(several, ["component", "level"])
+               .groupBy("id", "class", "component").agg(F.collect_list(F.struct("level", "guest", "k")).alias("at")))
     sets = texts.join(members, "id").mapInArrow(
-        lambda b: _sets(b, size), "class long, component long, k int, counts binary, shingles binary")
-    return _by_task(_chunk_pairs(sets, "component"), "component").mapInArrow(
-        lambda b: _link(b, ["component", "a", "b"], percent, exact=True), "src long, dst long")
+        lambda b: _sets(b, size, percent),
+        "class long, component long, at array<struct<level:int,guest:boolean,k:int>>, counts binary, shingles binary")
+    tasks = _chunk_pairs(sets.select("*", F.inline("at")).drop("at"))
+    return _by_task(tasks, "component").mapInArrow(
+        lambda b: _link(b, "component", percent, exact=True), "src long, dst long")
 
 
-def _chunk_pairs(rows: DataFrame, key: str) -> DataFrame:
+def _at_levels(rows: DataFrame) -> DataFrame:
+    """One row for each level at which a set is compared.  At the lower one it
+    is a guest, which is compared only with the sets at home there."""
+    return rows.select("*", F.posexplode("levels").alias("lower", "level")).withColumn(
+        "guest", F.col("lower") == 1).drop("levels", "lower")
+
+
+def _chunk_pairs(rows: DataFrame) -> DataFrame:
     """Deal each group into ``k`` chunks and give every row one copy for each
     pair of chunks that its own belongs to."""
     mine = F.pmod(F.xxhash64("class"), F.col("k")).cast("int")
@@ -207,10 +236,11 @@ def _chunk_pairs(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _by_task(rows: DataFrame, key: str) -> DataFrame:
-    return rows.repartition(key, "a", "b").sortWithinPartitions(key, "a", "b")
+    task = [key, "level", "a", "b"]
+    return rows.repartition(*task).sortWithinPartitions(*task)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
             sets = list(_row_sets(part, size))
@@ -219,15 +249,15 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             part, sets = part.filter(pa.array(own)), [s for s, mine in zip(sets, own) if mine]
             if sets:
                 yield pa.RecordBatch.from_pydict({
-                    "class": part.column("class"), "component": part.column("component"), "k": part.column("k"),
-                    "counts": pa.array([_packed(_group_counts(s)) for s in sets], pa.binary()),
+                    "class": part.column("class"), "component": part.column("component"), "at": part.column("at"),
+                    "counts": pa.array([_group_counts(s, _levels(len(s), percent)[0]) for s in sets], pa.binary()),
                     "shingles": binary_column(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))})
 
 
-def _link(batches: Iterator[pa.RecordBatch], keys: list[str], percent: int, exact: bool) -> Iterator[pa.RecordBatch]:
+def _link(batches: Iterator[pa.RecordBatch], key: str, percent: int, exact: bool) -> Iterator[pa.RecordBatch]:
     """Edges that connect the similar classes of each group."""
     src, dst = [], []
-    for run in key_runs(batches, keys):
+    for run in key_runs(batches, [key, "level", "a", "b"]):
         classes, at = np.unique(run.column("class").to_numpy(), return_index=True)
         if len(classes) > 1:
             run = run.take(pa.array(at))
@@ -240,8 +270,9 @@ def _link(batches: Iterator[pa.RecordBatch], keys: list[str], percent: int, exac
                 def verify(x: int, y: int) -> bool:
                     shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
                     return 100 * shared >= percent * (len(sets[x]) + len(sets[y]) - shared)
-            forest = link_overlapping(_unpacked(run.column("counts").to_pylist()), part, percent, 100, verify)
-            roots = np.array([forest.root(i) for i in range(len(classes))])
+            guest = run.column("guest").to_numpy()
+            points = _points(run.column("counts").to_pylist(), guest, run.column("level")[0].as_py())
+            roots = link_overlapping(points, part, guest, percent, 100, verify).refresh()
             moved = np.flatnonzero(roots != np.arange(len(classes)))
             src.append(classes[moved]), dst.append(classes[roots[moved]])
         if len(src) >= 10_000:
