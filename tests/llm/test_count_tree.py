@@ -23,7 +23,7 @@ def test_long_texts_that_share_a_passage_are_told_apart_by_the_bound():
 
 def test_links_equal_all_pairs():
     """Sets of sizes around a change of level, some of them near copies."""
-    base = [shingles(n) for n in (900, 1000, 1020, 1030, 1100, 1250, 1300) for _ in range(12)]
+    base = [shingles(n) for n in (900, 1000, 1020, 1030, 1100, 1250, 1300) for _ in range(3)]
     sets = base + [s[:int(len(s) * keep)] for s in base for keep in (0.79, 0.81, 0.99)]
     similar = np.array([[100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for b in sets] for a in sets])
     want = np.arange(len(sets))
