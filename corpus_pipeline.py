@@ -56,10 +56,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix reads it, to the nearest whole number.
     Only the document at which a source's last turn ends is read in part."""
-    taken = mix_documents(docs).groupBy("doc_id").agg(
+    taken = mix_documents(docs.withColumn("doc_id", _row_key(docs))).groupBy("doc_id").agg(
         F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("times"))
-    taken = write_version(taken.where("times > 0"), "mix_times").withColumnRenamed("doc_id", "of")
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("of")))
+    taken = write_version(taken.where("times > 0"), "mix_times").withColumnRenamed("doc_id", "row")
+    return (docs.join(taken, _row_key(docs) == taken["row"])
             .withColumn("turn", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns))
 
 
