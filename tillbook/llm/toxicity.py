@@ -25,6 +25,7 @@ from tillbook.sources.tables import read_table
 
 TRAIN_ROWS = 20_000     # labelled rows to fit on, at most
 TRAIN_FEATURES = 8_000_000  # features of all those rows together that the driver fits on, about
+BLOCK_FEATURES = 1 << 19  # features weighed in one array step
 BLOCK_CHARS = 1 << 18   # characters whose n-grams are held at once
 ORDERS = (3, 4, 5, 6)   # lengths of the n-grams
 TABLE_BITS = 21
@@ -110,10 +111,7 @@ def fit_toxicity(labelled: DataFrame, features: int = FEATURES) -> ToxicityModel
     share = TRAIN_FEATURES / max(sample.agg(F.sum(F.size("features"))).first()[0] or 0, 1)
     if share < 1:
         sample = sample.where(F.pmod(F.xxhash64("features"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    sample = sample.toArrow().combine_chunks()
-    lists = pa.concat_arrays(sample["features"].chunks)
-    at = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    weights, bias = _logistic(at, lists.flatten().to_numpy(), ratio, sample["toxic"].to_numpy() == 1)
+    weights, bias = _logistic(sample.toArrow(), ratio)
     return ToxicityModel(place, weights * ratio, bias)
 
 
@@ -154,23 +152,36 @@ def _ratios(parts: pa.Table) -> pa.Table:
                      "n_toxic": [n_toxic] * (len(best) + 1), "n_clean": [n_clean] * (len(best) + 1)})
 
 
-def _logistic(rows: np.ndarray, features: np.ndarray, ratio: np.ndarray, toxic: np.ndarray,
-              penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression with an L2 penalty by accelerated gradient steps."""
-    n, values, goal = len(toxic), ratio[features], toxic.astype(float)
+def _logistic(sample: pa.Table, ratio: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Logistic regression with an L2 penalty by accelerated gradient steps,
+    over rows of ``(toxic, features)``.  A feature's value is its ratio."""
+    goal = sample["toxic"].to_numpy().astype(float)
+    n, parts, first = len(goal), [], 0
+    for lists in sample["features"].chunks:
+        features = lists.flatten().to_numpy()
+        rows = np.repeat(np.arange(first, first + len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+        parts += [(rows[at:at + BLOCK_FEATURES], features[at:at + BLOCK_FEATURES])
+                  for at in range(0, len(rows), BLOCK_FEATURES)]
+        first += len(lists)
+
+    def by_row(weights: np.ndarray) -> np.ndarray:
+        values = weights * ratio
+        return sum((np.bincount(rows, values[features], n) for rows, features in parts), np.zeros(n))
+
+    def by_feature(errors: np.ndarray) -> np.ndarray:
+        return ratio * sum((np.bincount(features, errors[rows], len(ratio)) for rows, features in parts), np.zeros(len(ratio)))
+
     weights = np.zeros(len(ratio) + 1)  # the last is the bias
     ahead, before = weights.copy(), weights
     # the largest eigenvalue of the features' second moments bounds the step
     probe = np.ones(len(ratio))
     for _ in range(8):
-        probe /= np.linalg.norm(probe)
-        along = np.bincount(rows, values * probe[features], n)
-        probe = np.bincount(features, values * along[rows], len(ratio)) / n
+        probe = by_feature(by_row(probe / np.linalg.norm(probe))) / n
     step = 1 / (0.3 * (np.linalg.norm(probe) + 1) + penalty)
     for k in range(steps):
-        margin = np.bincount(rows, values * ahead[features], n) + ahead[-1]
+        margin = by_row(ahead[:-1]) + ahead[-1]
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - goal) / n
-        slope = np.append(np.bincount(features, values * error[rows], len(ratio)), error.sum())
+        slope = np.append(by_feature(error), error.sum())
         slope[:-1] += penalty * ahead[:-1]
         weights = ahead - step * slope
         ahead = weights + k / (k + 3) * (weights - before)
