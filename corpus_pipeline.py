@@ -18,7 +18,7 @@ from tillbook.llm.source_mix import mix_documents
 from tillbook.llm.token_shards import VOCABULARY, write_shards
 from tillbook.llm.toxicity import CUTOFF, fit_toxicity, score_toxicity, training_rows
 from tillbook.session import run_folder
-from tillbook.sinks.tables import write_version
+from tillbook.sinks.tables import scratch_tables, write_table, write_version
 from tillbook.sources.tables import read_table
 
 
@@ -36,11 +36,12 @@ def _row_key(docs: DataFrame) -> Column:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document of the smallest id in each group of near-duplicates; one
     without an id only if none has any.  Of repeated rows one stays."""
-    groups = write_version(shingle_components(docs.select(_row_key(docs).alias("row"), "text"), "row"), "near_duplicates")
     ids = docs.select(_row_key(docs).alias("row"), "doc_id").distinct()
-    kept = write_version(groups.select("row", "component_id").distinct().join(ids, "row").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
-        .select("first.row"), "kept_rows")
+    with scratch_tables(spark):
+        groups = write_version(shingle_components(docs.select(_row_key(docs).alias("row"), "text"), "row"), "near_duplicates")
+        kept = write_table(groups.select("row", "component_id").distinct().join(ids, "row").groupBy("component_id").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+            .select("first.row"), run_folder(spark, "kept_rows"))
     repeated = not docs.groupBy(_row_key(docs)).count().where("count > 1").isEmpty()
     docs = docs.join(kept, _row_key(docs) == kept["row"], "left_semi")
     return docs.dropDuplicates(["doc_id", "text"]) if repeated else docs

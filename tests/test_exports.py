@@ -98,3 +98,18 @@ def test_large_group_is_one_file(spark, scratch_dir):
 def test_workbook_keeps_special_characters():
     rows = [["a\r\nb", "bell \x07", "_x0007_ as text", "tab\t"]]
     assert decode_workbook(encode_workbook(list("abcd"), rows))[1] == rows[0]
+
+
+def test_scratch_tables_are_removed_and_others_stay(spark, scratch_dir):
+    import os
+
+    from tillbook.sinks.tables import scratch_tables, write_table, write_version
+    rows = spark.range(5)
+    before = write_version(rows, "kept").inputFiles()[0]
+    with scratch_tables(spark):
+        inner = write_version(rows, "step")
+        gone = inner.inputFiles()[0]
+        kept = write_table(inner.where("id > 2"), scratch_dir + "/kept")
+    assert kept.count() == 2
+    assert os.path.exists(before.removeprefix("file://"))
+    assert not os.path.exists(gone.removeprefix("file://"))

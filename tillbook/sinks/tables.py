@@ -8,6 +8,9 @@ lineage: later steps read the files instead of recomputing the plan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,28 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
 def write_version(df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new table version in a fresh run folder."""
-    return write_table(df, run_folder(df.sparkSession, job), partition_by=partition_by)
+    path = run_folder(df.sparkSession, job)
+    for made in _scratch:
+        made.append(path)
+    return write_table(df, path, partition_by=partition_by)
+
+
+_scratch: list[list[str]] = []
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Table versions written inside the block are removed at its end.  What
+    is needed longer has to be written with ``write_table``."""
+    made: list[str] = []
+    _scratch.append(made)
+    try:
+        yield
+    finally:
+        _scratch.remove(made)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_text(df: DataFrame, path: str, column: str,
