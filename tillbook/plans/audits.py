@@ -15,6 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.row_diff import row_diff
 from tillbook.session import run_folder
 from tillbook.sinks.workbook import write_workbooks
 from tillbook.sources.tables import SHOP_TABLES, read_tables
@@ -57,6 +58,14 @@ def reconcile_counts(source: DataFrame, target: DataFrame,
             .orderBy("table_name"))
 
 
+def migrated_rows(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, row_key, difference, changed_columns`` of every row that a
+    migration lost, added or changed.  The first column of a table is its key."""
+    parts = [row_diff(df, target[name], df.columns[0]).select(F.lit(name).alias("table_name"), "*")
+             for name, df in source.items()]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def column_widths(tables: Mapping[str, DataFrame],
                   declared: Mapping[str, Mapping[str, int]]) -> DataFrame:
     """``table_name, column_name, declared_bytes, actual_bytes, over``.
