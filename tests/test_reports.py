@@ -3,7 +3,7 @@ table set with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from tillbook.plans import audits, copies, merchants, prices, trades
+from tillbook.plans import audits, copies, ledgers, merchants, prices, trades
 from tests.conftest import table_set
 from tests.oracle import assert_same
 
@@ -26,6 +26,11 @@ CASES = [
     (merchants.remark_pattern_search_job, merchants.REMARK_PATTERN_SEARCH_SQL),
     (audits.table_row_counts_job, audits.TABLE_ROW_COUNTS_SQL),
     (audits.column_width_audit_job, audits.COLUMN_WIDTH_AUDIT_SQL),
+    (ledgers.normalized_trades_job, ledgers.NORMALIZED_TRADES_SQL),
+    (ledgers.cash_flow_ledger_job, ledgers.CASH_FLOW_LEDGER_SQL),
+    (ledgers.commission_ledger_job, ledgers.COMMISSION_LEDGER_SQL),
+    (ledgers.shop_daily_cash_job, ledgers.SHOP_DAILY_CASH_SQL),
+    (ledgers.guide_monthly_statement_job, ledgers.GUIDE_MONTHLY_STATEMENT_SQL),
     (copies.trade_batch_copy_job, copies.TRADE_MONTH_COPY_SQL),
     (copies.table_copy_by_position_job, copies.TABLE_COPY_BY_POSITION_SQL),
 ]
