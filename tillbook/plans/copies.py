@@ -16,12 +16,19 @@ from pyspark.sql.types import StructField, StructType
 from tillbook.functions.scalar import ts_ntz
 from tillbook.operators.mutations import by_position, check_no_duplicates
 from tillbook.session import run_folder
+from tillbook.sinks.tables import write_version
+from tillbook.sources.large_csv import read_large_csv
 from tillbook.sources.tables import read_table
 from tillbook.streaming.common import path_exists
 
 DEFAULT_BATCH_ROWS = 10_000
 
 
+def load_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Load one large CSV file into a new table, by column name."""
+    return write_version(read_large_csv(spark, path, schema), "csv_load")
+
+
 def batch_copy(source: DataFrame, path: str, keys, target: DataFrame | None = None,
                batch_size: int = DEFAULT_BATCH_ROWS) -> DataFrame:
     """Append ``source`` to the Parquet table at ``path`` in files of at
