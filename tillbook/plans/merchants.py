@@ -16,6 +16,7 @@ from tillbook.functions.scalar import ts_ntz
 from tillbook.operators.mutations import insert_ignore, upsert
 from tillbook.operators.relational import half_open
 from tillbook.session import run_folder, run_timestamp
+from tillbook.sinks.keyed_table import KeyedTable
 from tillbook.sinks.tables import write_version
 from tillbook.sources.tables import read_table
 
@@ -24,6 +25,10 @@ ORDER_STATUS_COLUMNS = ("order_status", "delete_flag", "pay_money", "payment_tim
                         "update_time")
 
 
+# Rows of the stored order table that a merge rewrites together.
+BUCKET_ROWS = 500_000
+
+
 def id_bounds(merchants: DataFrame, key: str = "associator_id") -> DataFrame:
     """``min_id, max_id, merchant_count`` in one pass, to plan id slices."""
     return merchants.agg(F.min(key).alias("min_id"), F.max(key).alias("max_id"),
@@ -94,6 +99,29 @@ def merchant_order_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
                          "shop_line_order_upsert")
 
 
+def merge_daily_orders(orders: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Merge an order extract into the stored table at ``path``, the rows of one
+    update day at a time, and return what each day did: ``batch_date, row_num,
+    inserted_num, updated_num, total_num``.  Days that were merged before are
+    skipped, so a run that was stopped goes on where it ended.  The
+    number of ``buckets`` stays with the table."""
+    spark = orders.sparkSession
+    table = KeyedTable(spark, path, orders.schema, ["line_order_id"], buckets)
+    by_day = write_version(orders.withColumn("day", F.to_date("update_time").cast("string")), "order_batches", ["day"])
+    touched = table.touched(by_day, "day").withColumn("day", F.col("day").cast("string")).collect()
+    for day in sorted({row["day"] for row in touched}):
+        batch = by_day.filter(F.col("day") == day).drop("day")
+        table.merge(batch, day, lambda stored, new: load_upsert(new, stored), [row for row in touched if row["day"] == day])
+    log = [(e["label"], e["rows"], e["inserted"], e["updated"], e["total"]) for e in table.manifest()["log"]]
+    return spark.createDataFrame(log, "day string, row_num long, inserted_num long, updated_num long, total_num long").select(
+        F.to_date("day").alias("batch_date"), "row_num", "inserted_num", "updated_num", "total_num")
+
+
+def order_table_daily_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    orders = read_table(spark, folder, "shop_line_order")
+    return merge_daily_orders(orders, run_folder(spark, "order_table"), 2 + orders.count() // BUCKET_ROWS)
+
+
 def merchant_order_insert_ignore_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the first-version order table built by insert-ignore; return it."""
     return write_version(load_insert_ignore(read_table(spark, folder, "shop_line_order")),
@@ -151,6 +179,15 @@ SELECT f.line_order_id, f.order_no, f.associator_id, l.order_status, l.delete_fl
 FROM first f JOIN last l USING (line_order_id)
 """
 
+ORDER_TABLE_DAILY_MERGE_SQL = """
+WITH days AS (SELECT CAST(update_time AS DATE) AS batch_date, line_order_id,
+                     CAST(MIN(update_time) OVER (PARTITION BY line_order_id) AS DATE) AS first_date FROM shop_line_order)
+SELECT batch_date, COUNT(*) AS row_num, COUNT(DISTINCT line_order_id) FILTER (batch_date = first_date) AS inserted_num,
+       COUNT(DISTINCT line_order_id) FILTER (batch_date > first_date) AS updated_num,
+       CAST(SUM(COUNT(DISTINCT line_order_id) FILTER (batch_date = first_date)) OVER (ORDER BY batch_date) AS BIGINT) AS total_num
+FROM days GROUP BY batch_date
+"""
+
 MERCHANT_ORDER_INSERT_IGNORE_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY line_order_id ORDER BY update_time) AS rn
