@@ -3,7 +3,8 @@
 A page is cut into blocks of text.  Each block gets a score for content
 against boilerplate from its place in the page, its length and its share of
 link text.  Neighbouring blocks, and siblings in the page's tree, are tied
-together, and the labelling that costs least (``min_cut``) decides.
+together, and the labelling that costs least (``min_cut``) decides.  A page of
+which nothing counts as content gives the text in its least marked places.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ _TAG = re.compile(
     rf"(?!(?<=svg){_REST}(?<=/)>)[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     rf"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>{_REST})>"
     r"|</?[a-z][^>]*>|<[!?][^>]*>", re.S | re.I)
+# A comment, or an element removed with all it holds, without its end.
+_OPEN = re.compile(r"<!--(?!.*-->\Z)|<(script|style|noscript|template|svg|iframe|textarea|object)\b(?!.*</\1\s*>\Z)(?!.*/>\Z)",
+                   re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -45,9 +49,11 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 # article (a form for the whole page, "with-sidebar") from what the name says.
 ASIDE = frozenset("aside footer nav".split())
 LAYOUT_WORDS = frozenset("bottom category closed disabled enabled fixed form has header left no open right sticky "
-                         "tag top with without".split())
+                         "page tag top with without".split())
+WRAPPERS = frozenset("fieldset form".split())
 
 PLACE = 8.0       # score of a place that marks content, or boilerplate if negative
+CONTROL = -PLACE - 1  # score of a title, button or other part that is never the text
 OUTSIDE = -2 * PLACE  # score of a place where even an <article> is not the page's own
 LONG_TEXT = 2.0   # score of a text of LONG_WORDS words or more
 LONG_WORDS = 30
@@ -63,7 +69,7 @@ def _place(name: str, rest: str, inherited: float, inside: bool) -> float:
     if name == "main":
         return PLACE
     if name in BOILERPLATE and not (name == "header" and inside):
-        return min(inherited, OUTSIDE if name in ASIDE else -PLACE)
+        return min(inherited, OUTSIDE if name in ASIDE else -PLACE if name in WRAPPERS else CONTROL)
     if name == "article" and inherited <= OUTSIDE:
         return inherited
     if "=" in rest and name not in ("html", "body"):
@@ -85,6 +91,8 @@ def _blocks(page: str) -> Iterator[tuple[str, float, float, int]]:
     held: dict[str, int] = {}
     parts: list[str] = []
     linked, in_link, parent, at = 0, False, 0, 0
+    until = page.rfind(">") + 1   # no tag ends behind it
+    ends = {name: max(page.rfind("</" + name), page.rfind("</" + name.upper())) for name in ASIDE}
 
     def block():
         nonlocal parts, linked
@@ -101,13 +109,15 @@ def _blocks(page: str) -> Iterator[tuple[str, float, float, int]]:
             if top == name:
                 return
 
-    for tag in _TAG.finditer(page):
+    for tag in _TAG.finditer(page, 0, until):
         if tag.start() > at:
             parts.append(page[at:tag.start()])
             linked += in_link * (tag.start() - at)
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
+            if at == until and _OPEN.match(tag[0]):
+                at = len(page)   # a comment or script that never ends
             continue
         if name == "a":
             in_link = not tag["end"]
@@ -120,6 +130,8 @@ def _blocks(page: str) -> Iterator[tuple[str, float, float, int]]:
         if tag["end"]:
             close(name)
             continue
+        if at > ends.get(name, at):   # never closed, so it doesn't hold what follows
+            continue
         if name in ("p", "li", "option", "tr", "td", "th", "dt", "dd") and stack[-1][0] == name:
             close(name)
         if name == "body":
@@ -127,7 +139,7 @@ def _blocks(page: str) -> Iterator[tuple[str, float, float, int]]:
         parent += 1
         stack.append((name, _place(name, tag["rest"] or "", stack[-1][1], held.get("article", 0) > 0), parent))
         held[name] = held.get(name, 0) + 1
-    parts.append(page[at:])
+    parts.append(page[at:].partition("<!--")[0])
     if (made := block())[0]:
         yield made
 
@@ -144,7 +156,11 @@ def main_text(page: str | None) -> str:
         if parent in last:
             edges.append((last[parent], i, SIBLING))
         last[parent] = i
-    return " ".join(b[0] for b, content in zip(blocks, min_cut_labels(scores, edges)) if content)
+    labels = min_cut_labels(scores, edges)
+    if not any(labels):
+        least = max((place for _, place, _, _ in blocks), default=OUTSIDE)
+        labels = [place == least and least >= -PLACE and links < 1 for _, place, links, _ in blocks]
+    return " ".join(b[0] for b, content in zip(blocks, labels) if content)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
