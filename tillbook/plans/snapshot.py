@@ -223,13 +223,17 @@ def backfill(spark: SparkSession, folder: str, target: str, start=None, end=None
             cursor = stop
     inputs = _snapshot_inputs(spark, folder)
     for lo, hi in ranges:
-        rows = merchant_snapshot(*inputs, lo, hi)
-        (rows.hint("rebalance", "date_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date_date").parquet(target))
+        write_days(merchant_snapshot(*inputs, lo, hi), target)
     return ranges
 
 
+def write_days(rows: DataFrame, target: str) -> None:
+    """Replace the days that ``rows`` hold in a snapshot table."""
+    (rows.hint("rebalance", "date_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date_date").parquet(target))
+
+
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*SNAPSHOT_COLUMNS)
 
