@@ -59,3 +59,23 @@ def test_daily_merge_ends_with_the_upserted_table(spark, scratch_dir):
     want = merchants.MERCHANT_ORDER_UPSERT_SQL.replace(
         "FROM shop_line_order)", "FROM shop_line_order WHERE update_time < '2024-01-12')")
     assert_same(table.read(), folder, want)
+
+
+def test_batches_write_only_their_own_keys(spark, scratch_dir, monkeypatch):
+    rows = spark.createDataFrame([(i, "n", i) for i in range(2000)], SCHEMA)
+    table = KeyedTable(spark, scratch_dir + "/t", rows.schema, ["id"], 2)
+    table.merge(rows, "all", rule)
+    for n in range(3):
+        before = files(scratch_dir)
+        changes = spark.createDataFrame([(i, "m", -n) for i in range(1998, 2002)] + [(None, "no key", n)], SCHEMA)
+        inserted = 3 if n == 0 else 1
+        assert table.merge(changes, str(n), rule) == {
+            "label": str(n), "rows": 5, "inserted": inserted, "updated": 5 - inserted, "total": 2003 + n}
+        new = [f for f in files(scratch_dir) if f not in before and f.endswith(".parquet")]
+        assert sum(spark.read.parquet(f).count() for f in new) == 5
+    want = sorted(map(str, table.read().collect()))
+    assert len(want) == 2005
+    monkeypatch.setattr(keyed_table, "MOST_PARTS", 4)
+    table.merge(spark.createDataFrame([(1, "m", 1)], SCHEMA), "last", rule)
+    assert max(map(len, table.manifest()["folders"].values())) == 2
+    assert sorted(map(str, table.read().collect())) == want

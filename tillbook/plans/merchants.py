@@ -17,7 +17,7 @@ from tillbook.operators.mutations import insert_ignore, upsert
 from tillbook.operators.relational import half_open
 from tillbook.session import run_folder, run_timestamp
 from tillbook.sinks.keyed_table import KeyedTable
-from tillbook.sinks.tables import write_version
+from tillbook.sinks.tables import scratch_tables, write_version
 from tillbook.sources.tables import read_table
 
 # Columns a later version of a merchant order overwrites on conflict.
@@ -25,8 +25,8 @@ ORDER_STATUS_COLUMNS = ("order_status", "delete_flag", "pay_money", "payment_tim
                         "update_time")
 
 
-# Rows of the stored order table that a merge rewrites together.
-BUCKET_ROWS = 500_000
+# Rows of the stored order table in one bucket, about.
+BUCKET_ROWS = 5_000_000
 
 
 def id_bounds(merchants: DataFrame, key: str = "associator_id") -> DataFrame:
@@ -107,11 +107,13 @@ def merge_daily_orders(orders: DataFrame, path: str, buckets: int) -> DataFrame:
     number of ``buckets`` stays with the table."""
     spark = orders.sparkSession
     table = KeyedTable(spark, path, orders.schema, ["line_order_id"], buckets)
-    by_day = write_version(orders.withColumn("day", F.to_date("update_time").cast("string")), "order_batches", ["day"])
-    touched = table.touched(by_day, "day").withColumn("day", F.col("day").cast("string")).collect()
-    for day in sorted({row["day"] for row in touched}):
-        batch = by_day.filter(F.col("day") == day).drop("day")
-        table.merge(batch, day, lambda stored, new: load_upsert(new, stored), [row for row in touched if row["day"] == day])
+    with scratch_tables(spark):
+        by_day = write_version(orders.withColumn("day", F.to_date("update_time").cast("string")), "order_batches", ["day"])
+        by_day = by_day.withColumn("day", F.col("day").cast("string"))
+        touched = table.touched(by_day, "day").collect()
+        for day in sorted({row["day"] for row in touched}):
+            batch = by_day.filter(F.col("day") == day).drop("day")
+            table.merge(batch, day, lambda stored, new: load_upsert(new, stored), [row for row in touched if row["day"] == day])
     log = [(e["label"], e["rows"], e["inserted"], e["updated"], e["total"]) for e in table.manifest()["log"]]
     return spark.createDataFrame(log, "day string, row_num long, inserted_num long, updated_num long, total_num long").select(
         F.to_date("day").alias("batch_date"), "row_num", "inserted_num", "updated_num", "total_num")
