@@ -68,6 +68,33 @@ def test_day_totals_follow_updates(spark, tables, scratch_dir):
     assert_same(out, folder, day_totals.MERCHANT_DAY_TOTALS_SQL)
 
 
+def test_versions_are_compared_by_built_in_functions(spark, scratch_dir):
+    def orders(*rows):  # id, merchant, cents paid, day of the update
+        return spark.createDataFrame(rows, "line_order_id long, associator_id long, cents long, day int").selectExpr(
+            "line_order_id", "associator_id", "1 AS order_status", "0 AS delete_flag",
+            "CAST(cents / 100 AS decimal(18,2)) AS order_amount", "CAST(0 AS decimal(18,2)) AS pay_money",
+            "TIMESTAMP_NTZ '2024-01-01 10:00:00' AS payment_time",
+            "CAST(make_date(2024, 1, day) AS timestamp_ntz) AS update_time")
+
+    def changes(batch, batch_id):
+        deltas = day_totals.order_deltas(spark, scratch_dir + "/orders", batch, batch_id)
+        assert "Python" not in deltas._jdf.queryExecution().toString()
+        return {r.associator_id: (r.d_count, r.d_amount) for r in day_totals.sum_deltas(deltas, drop_empty=False).collect()
+                if r.d_count or r.d_amount}
+
+    assert changes(orders((1, 7, 500, 5), (2, 7, 100, 5), (1, 8, 900, 4)), 0) == {7: (2, 600)}
+    moved = orders((1, 8, 550, 6), (1, 7, 1, 2), (2, 7, 100, 5), (3, 9, 5, 1))
+    for _ in range(2):  # the second time, the batch is replayed
+        assert changes(moved, 1) == {7: (-1, -500), 8: (1, 550), 9: (1, 5)}
+    assert changes(moved.limit(0), 2) == {}
+
+
+def test_day_totals_of_no_orders(spark, scratch_dir):
+    source = spark.read.parquet(table_set("sf0.001") + "/shop_line_order.parquet")
+    source.limit(0).coalesce(1).write.parquet(scratch_dir + "/shop_line_order.parquet")
+    assert day_totals.streaming_merchant_day_totals_job(spark, scratch_dir, scratch_dir + "/work").count() == 0
+
+
 def test_jobs_on_table_file(spark):
     folder = table_set("sf0.01")
     assert_same(order_state.streaming_order_current_state_job(spark, folder), folder,

@@ -2,45 +2,42 @@
 
 A later version of an order may change its status, payment day or
 delete flag, which moves it between groups or removes it; a plain
-streaming aggregation cannot retract.  So the stream is keyed by order
-(``transformWithState``): the state holds each order's current
-version, and a newer version emits a retraction of the old contribution
-and the new one, while an older or repeated row emits nothing.  The
-deltas of each micro-batch are summed per ``(merchant, day)`` and
-appended to the results log under the batch id (a replayed batch
-replaces its own part); the current totals are the latest compacted
-snapshot plus the newer batches, so a batch costs what it changed, not
-the size of the results.
+streaming aggregation cannot retract.  So each micro-batch first stores
+the newest version of every order it holds.  Then the earlier versions of
+these orders are looked up among the stored ones: what an order counted
+before is taken off and what it counts now is added, while an older or
+repeated row changes nothing.  The deltas of each micro-batch are summed
+per ``(merchant, day)`` and appended to the results log under the batch id
+(a replayed batch replaces its own part); the current totals are the
+latest compacted snapshot plus the newer batches.
 
 Amounts travel as integer cents, so sums of retractions cancel exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from tillbook.functions.scalar import ntz_micros
+from tillbook.operators.relational import latest_per_key
 from tillbook.session import run_folder
-from tillbook.streaming.common import (compact, read_merged, run_available, table_stream,
+from tillbook.streaming.common import (compact, logged_rows, read_merged, run_available, table_stream,
                                        write_batch)
 
 VALID_ORDER_STATUSES = (1, 3, 4)
 
-_STATE = StructType([
-    StructField("ut", LongType()), StructField("q", BooleanType()),
-    StructField("assoc", LongType()), StructField("pday", IntegerType()),
-    StructField("valid", BooleanType()), StructField("amount_c", LongType()),
-    StructField("pay_c", LongType())])
-_DELTA_COLUMNS = ("associator_id", "pay_day", "d_count", "d_paid", "d_amount", "d_pay")
-DELTAS = ("associator_id long, pay_day int, d_count long, d_paid long, d_amount long, "
-          "d_pay long")
+KEY, VERSION = "line_order_id", "ut"
+ORDER_SCHEMA = StructType([
+    StructField("line_order_id", LongType()), StructField("ut", LongType()),
+    StructField("q", BooleanType()), StructField("assoc", LongType()),
+    StructField("pday", IntegerType()), StructField("valid", BooleanType()),
+    StructField("amount_c", LongType()), StructField("pay_c", LongType())])
 
 
 def order_facts(orders: DataFrame) -> DataFrame:
-    """The per-row facts the state function needs, all non-NULL."""
+    """What is stored of an order version, all non-NULL but the id."""
     valid = F.col("order_status").isin(list(VALID_ORDER_STATUSES))
     qualifies = ((F.col("delete_flag") == 0) & F.col("associator_id").isNotNull()
                  & F.col("payment_time").isNotNull())
@@ -49,7 +46,7 @@ def order_facts(orders: DataFrame) -> DataFrame:
         return (F.col(column) * 100).cast("bigint")
 
     return orders.select(
-        "line_order_id",
+        F.col("line_order_id").cast("bigint").alias("line_order_id"),
         ntz_micros("update_time").alias("ut"),
         F.coalesce(qualifies, F.lit(False)).alias("q"),
         F.coalesce("associator_id", F.lit(0)).cast("bigint").alias("assoc"),
@@ -59,53 +56,31 @@ def order_facts(orders: DataFrame) -> DataFrame:
         F.when(valid, F.coalesce(cents("pay_money"), F.lit(0))).otherwise(0).alias("pay_c"))
 
 
-def _contribution(sign, q, assoc, pday, valid, amount_c, pay_c):
-    if not q:
-        return None
-    return (assoc, pday, sign, sign * int(valid), sign * amount_c, sign * pay_c)
+def _latest(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, KEY, VERSION)
 
 
+def _contributions(versions: DataFrame, sign: int) -> DataFrame:
+    """What each order adds to its group, or takes from it."""
+    return versions.where("q").select(
+        F.col("assoc").alias("associator_id"), F.col("pday").alias("pay_day"),
+        F.lit(sign).cast("bigint").alias("d_count"),
+        (F.col("valid").cast("bigint") * sign).alias("d_paid"),
+        (F.col("amount_c") * sign).alias("d_amount"), (F.col("pay_c") * sign).alias("d_pay"))
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class OrderVersionTracker(StatefulProcessor):
-    """Keeps one order's current version; a newer version emits the
-    retraction of the old contribution and the new contribution, an older
-    or repeated one emits nothing."""
-
-    def init(self, handle) -> None:
-        self.current = handle.getValueState("current", _STATE)
-
-    def handleInputRows(self, key, rows, timerValues):
-        best = None
-        for row in rows:
-            if best is None or row.ut > best.ut:
-                best = row
-        new = (best.ut, best.q, best.assoc, best.pday, best.valid, best.amount_c, best.pay_c)
-        out = []
-        if self.current.exists():
-            old = tuple(self.current.get())
-            if new[0] <= old[0]:
-                return iter(())
-            out.append(_contribution(-1, *old[1:]))
-        out.append(_contribution(1, *new[1:]))
-        self.current.update(new)
-        return iter([Row(**dict(zip(_DELTA_COLUMNS, o))) for o in out if o is not None])
-
-    def close(self) -> None:
-        pass
-
-
-def order_deltas(stream: DataFrame) -> DataFrame:
-    """Streaming deltas per order version change."""
-    spark = stream.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    return (order_facts(stream).groupBy("line_order_id")
-            .transformWithState(OrderVersionTracker(), outputStructType=DELTAS,
-                                outputMode="Append", timeMode="None"))
+def order_deltas(spark: SparkSession, orders: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Store the order versions of a micro-batch in the log at ``orders`` and
+    return what they change, compared with the versions of earlier batches."""
+    write_batch(_latest(order_facts(batch)), orders + "/log", batch_id)
+    logged = StructType([*ORDER_SCHEMA.fields, StructField("batch_id", LongType())])
+    new = spark.read.schema(logged).parquet(orders + "/log").where(F.col("batch_id") == batch_id).drop("batch_id")
+    stored = logged_rows(spark, orders, ORDER_SCHEMA, before=batch_id)
+    if stored is None:
+        return _contributions(new, 1)
+    touched = new.select(F.col(KEY).alias("touched"))
+    old = _latest(stored.join(touched, F.col(KEY).eqNullSafe(F.col("touched")), "left_semi"))
+    return _contributions(_latest(new.unionByName(old)), 1).unionByName(_contributions(old, -1))
 
 
 DELTA_SCHEMA = StructType([
@@ -143,7 +118,9 @@ def read_day_totals(spark: SparkSession, results: str) -> DataFrame:
 
 
 def compact_day_totals(spark: SparkSession, results: str) -> int | None:
-    return compact(spark, results, DELTA_SCHEMA, sum_deltas)
+    upto = compact(spark, results, DELTA_SCHEMA, sum_deltas)
+    compact(spark, results + "/orders", ORDER_SCHEMA, _latest)
+    return upto
 
 
 def run_day_totals(spark: SparkSession, stream: DataFrame, results: str,
@@ -152,10 +129,10 @@ def run_day_totals(spark: SparkSession, stream: DataFrame, results: str,
     deltas to the results log.  Returns the current totals."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(sum_deltas(batch, drop_empty=False), results + "/log", batch_id)
+        deltas = order_deltas(spark, results + "/orders", batch, batch_id)
+        write_batch(sum_deltas(deltas, drop_empty=False), results + "/log", batch_id)
 
-    run_available(order_deltas(stream).writeStream.outputMode("append").foreachBatch(merge),
-                  checkpoint)
+    run_available(stream.writeStream.outputMode("append").foreachBatch(merge), checkpoint)
     return read_day_totals(spark, results)
 
 
