@@ -82,6 +82,11 @@ def test_counts_and_inactivity(spark):
     assert day.order_num == 0 and day.no_transaction_day is None
 
 
+def test_inactivity_is_known_before_days_are_laid_out(spark):
+    plan = sn.merchant_snapshot(*_small(spark), "2024-03-01", "2024-03-05")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and plan.index("Generate explode") < plan.index("Window [")
+
+
 def test_backfill_command(spark, scratch_dir, capsys):
     from tillbook import cli
     args = ["backfill", "--tables", table_set("odd"), "--target", scratch_dir + "/snap",

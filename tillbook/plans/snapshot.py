@@ -4,12 +4,13 @@ One row per merchant and day with order, inactivity, settlement,
 subsidy, profit and referral measures.  A whole date range is one plan:
 
 * a day spine, one row per merchant and day from its creation day on
-  (``explode(sequence(...))``);
+  (``explode(sequence(...))``), which already holds the inactivity;
 * each fact table aggregated once per ``(merchant, day)`` and left-joined
   onto the spine (map-side partial aggregation absorbs hot merchants);
 * inactivity, the latest payment among orders *created* up to the day,
-  as a running maximum along the spine, starting from the history that
-  precedes the range, so no range join is needed.
+  as a running maximum over the days with new orders only, starting from the
+  history that precedes the range.  Each such day begins a run of days that the
+  spine lays out, so the wide rows need no window and no shuffle of their own.
 
 The backfill writes a table partitioned by ``date_date``, replaces only
 the days it computes (dynamic partition overwrite) and, when resuming,
@@ -78,9 +79,6 @@ def merchant_snapshot(merchants: DataFrame, orders: DataFrame, sheets: DataFrame
     live = (merchants.filter(F.to_date("creation_time") < hi)
             .select("associator_id", "delete_flag", "subsidy_rate",
                     first_day.alias("first_day")))
-    spine = (live.withColumn("date_date", F.explode(F.sequence(
-                 "first_day", F.date_sub(hi, 1), F.expr("INTERVAL 1 DAY")))))
-
     orders = orders.select(*ORDER_COLUMNS)
     current = orders if orders_current else latest_per_key(orders, "line_order_id",
                                                             "update_time")
@@ -98,13 +96,23 @@ def merchant_snapshot(merchants: DataFrame, orders: DataFrame, sheets: DataFrame
 
     created_day = F.to_date("creation_time")
     history = (current.filter(created_day < hi)
-               .groupBy("associator_id", created_day.alias("created_day"))
-               .agg(F.max("payment_time").alias("last_paid")))
-    history = (history.join(live.select("associator_id", "first_day"),
-                            "associator_id", "inner")
-               .groupBy("associator_id",
-                        F.greatest("created_day", "first_day").alias("date_date"))
+               .select("associator_id", F.greatest(created_day, lo).alias("run_start"),
+                       F.col("payment_time").alias("last_paid"))
+               .unionByName(live.select("associator_id", lo.alias("run_start"),
+                                        F.lit(None).cast("timestamp_ntz").alias("last_paid")))
+               .groupBy("associator_id", "run_start")
                .agg(F.max("last_paid").alias("last_paid")))
+    along = Window.partitionBy("associator_id").orderBy("run_start")
+    runs = history.select(
+        "associator_id", "run_start", F.lead("run_start").over(along).alias("next_start"),
+        F.max("last_paid").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("last_paid"))
+    run_first = F.greatest("run_start", "first_day")
+    run_last = F.date_sub(F.coalesce("next_start", hi), 1)
+    spine = (live.join(runs, "associator_id", "left").filter(run_first <= run_last)
+             .select("associator_id", "delete_flag", "subsidy_rate", "last_paid",
+                     F.explode(F.sequence(run_first, run_last, F.expr("INTERVAL 1 DAY")))
+                     .alias("date_date")))
 
     sheet_day = F.to_date("payment_time")
     shown = sheets.filter((F.col("delete_flag") == 0) & (F.col("is_show") == 1)
@@ -140,11 +148,8 @@ def merchant_snapshot(merchants: DataFrame, orders: DataFrame, sheets: DataFrame
                      F.count_if(F.col("bind_type") == "member").alias("member_num")))
 
     keys = ["associator_id", "date_date"]
-    joined = fold_joins(spine, [(paid, keys, "left"), (history, keys, "left"),
-                                (settled, keys, "left"), (referred, keys, "left")])
-    running = Window.partitionBy("associator_id").orderBy("date_date") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_paid = F.max("last_paid").over(running)
+    joined = fold_joins(spine, [(paid, keys, "left"), (settled, keys, "left"),
+                                (referred, keys, "left")])
 
     def typed(name, dtype):
         return F.col(name).cast(dtype).alias(name)
@@ -153,7 +158,7 @@ def merchant_snapshot(merchants: DataFrame, orders: DataFrame, sheets: DataFrame
         "associator_id", "delete_flag", "subsidy_rate",
         typed("order_num", "bigint"), typed("valid_order_num", "bigint"),
         *[typed(c, MONEY) for c in ORDER_MEASURES],
-        F.datediff("date_date", F.to_date(last_paid)).cast("int").alias("no_transaction_day"),
+        F.datediff("date_date", F.to_date("last_paid")).cast("int").alias("no_transaction_day"),
         *[typed(c, MONEY) for c in SHEET_MEASURES],
         typed("associator_num", "bigint"), typed("member_num", "bigint"),
         "date_date")
